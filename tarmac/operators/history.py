@@ -120,14 +120,23 @@ def distinct_values(history: DataFrame) -> DataFrame:
     return history.select(DELAY).distinct()
 
 
-def _non_null_total(history: DataFrame) -> F.Column:
-    """Scalar subquery: the number of history rows with a delay."""
-    return history.agg(F.count(DELAY)).scalar()
+def _counts(history: DataFrame) -> DataFrame:
+    """Rows per delay value, partially counted in each task before the shuffle."""
+    return history.groupBy(DELAY).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _delay_total(history: DataFrame) -> F.Column:
-    """Scalar subquery: the sum of all arrival delays."""
-    return history.agg(F.sum(DELAY)).scalar()
+def _rows_with_delay(counts: DataFrame) -> F.Column:
+    """Scalar subquery: the number of rows with a delay, summed from the per-value counts.
+
+    Being built on the same counts, the subquery reuses their shuffle, so the
+    history is scanned once.
+    """
+    return counts.where(F.col(DELAY).isNotNull()).agg(F.sum("_n")).scalar()
+
+
+def _delay_total(counts: DataFrame) -> F.Column:
+    """Scalar subquery: the sum of all arrival delays, as value times count over the counts."""
+    return counts.agg(F.sum(F.col(DELAY).cast("long") * F.col("_n"))).scalar()
 
 
 def value_probability(history: DataFrame) -> DataFrame:
@@ -137,8 +146,10 @@ def value_probability(history: DataFrame) -> DataFrame:
     uses its single value in every task, so no join or single-task window
     is needed.
     """
-    counts = history.where(F.col(DELAY).isNotNull()).groupBy(DELAY).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.select(DELAY, (F.col("_n").cast("double") / _non_null_total(history)).alias("Probability"))
+    counts = _counts(history)
+    return (counts.where(F.col(DELAY).isNotNull())
+                  .select(DELAY, (F.col("_n").cast("double") / _rows_with_delay(counts).cast("double"))
+                          .alias("Probability")))
 
 
 def left_join_probability(history: DataFrame, key: str = KEY) -> DataFrame:
@@ -153,8 +164,9 @@ def left_join_probability(history: DataFrame, key: str = KEY) -> DataFrame:
 
 def share_of_total(history: DataFrame) -> DataFrame:
     """Each distinct delay value divided by the sum of all delays; NULL when the sum is 0."""
-    return distinct_values(history).select(
-        DELAY, F.try_divide(F.col(DELAY).cast("double"), _delay_total(history).cast("double")).alias("share"))
+    counts = _counts(history)
+    return counts.select(
+        DELAY, F.try_divide(F.col(DELAY).cast("double"), _delay_total(counts).cast("double")).alias("share"))
 
 
 def global_sum(history: DataFrame) -> DataFrame:
@@ -175,9 +187,9 @@ def count_all(history: DataFrame) -> DataFrame:
 
 
 def delay_distribution(history: DataFrame) -> DataFrame:
-    """Count, probability and share of the total per delay value, in one pass over the groups."""
-    counts = history.groupBy(DELAY).agg(F.count(F.lit(1)).alias("flights"))
+    """Count, probability and share of the total per delay value, from one set of counts."""
+    counts = _counts(history)
     return counts.select(
-        DELAY, "flights",
-        F.try_divide(F.col("flights").cast("double"), _non_null_total(history).cast("double")).alias("probability"),
-        F.try_divide(F.col(DELAY).cast("double"), _delay_total(history).cast("double")).alias("share"))
+        DELAY, F.col("_n").alias("flights"),
+        F.try_divide(F.col("_n").cast("double"), _rows_with_delay(counts).cast("double")).alias("probability"),
+        F.try_divide(F.col(DELAY).cast("double"), _delay_total(counts).cast("double")).alias("share"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.evaluation import regression_metrics
+from tarmac.operators.model import fit_forest, predict
 from tarmac.plans import delay_model as dm
 
 
@@ -52,11 +53,13 @@ def test_forest_beats_departure_delay_rule_with_enough_rows(spark, large_dir):
     assert metrics.rmse < baseline
 
 
-def test_refit_gives_the_same_forest(spark, data_dir, fitted):
+def test_refit_gives_the_same_forest(spark, fitted):
     model, rows = fitted
-    again, _ = dm.fit_delay_model(spark, data_dir)
-    a = {r.flight_id: r.prediction for r in dm._holdout_predictions(model, rows).collect()}
-    b = {r.flight_id: r.prediction for r in dm._holdout_predictions(again, rows).collect()}
+    train = model.vectors(rows.where(F.col("split") == "train"))
+    again = fit_forest(train, "flight_id")
+    test_vectors = model.vectors(rows.where(F.col("split") == "test"))
+    a = {r.flight_id: r.prediction for r in predict(model.forest, test_vectors, "flight_id").collect()}
+    b = {r.flight_id: r.prediction for r in predict(again, test_vectors, "flight_id").collect()}
     assert a == b
 
 
