@@ -193,3 +193,68 @@ def delay_distribution(history: DataFrame) -> DataFrame:
         DELAY, F.col("_n").alias("flights"),
         F.try_divide(F.col("_n").cast("double"), _rows_with_delay(counts).cast("double")).alias("probability"),
         F.try_divide(F.col(DELAY).cast("double"), _delay_total(counts).cast("double")).alias("share"))
+
+
+MINUTES_PER_DAY = 1440
+
+
+def departure_minute(year: str = "Year", month: str = "Month", day: str = "DayOfMonth",
+                     hhmm: str = "DepTime") -> F.Column:
+    """Minutes from 1970-01-01 00:00 to a local departure clock time (no zone).
+
+    NULL when the date does not exist (year outside 1..9999, a 30th of
+    February) or the clock time is not 0..2400 with minutes below 60.  2400
+    is midnight at the end of the day.
+    """
+    y, m, d, t = F.col(year), F.col(month), F.col(day), F.col(hhmm)
+    midnight = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
+    days = F.unix_date(F.to_date(midnight))
+    clock_ok = (t >= 0) & (t <= 2400) & (t % 100 < 60)
+    minute = days.cast("long") * MINUTES_PER_DAY + F.floor(t / 100) * 60 + t % 100
+    return F.when(y.between(1, 9999) & clock_ok, minute).cast("long")
+
+
+def turnaround_history(history: DataFrame, stage_path: str, blocks: int | None = None,
+                       key: str = KEY) -> DataFrame:
+    """Each history flight with the gap since its aircraft's previous departure.
+
+    ``gap_minutes`` is NULL on an aircraft's first flight and where either
+    departure has no valid date or clock time; ``previous_ArrDelay`` is the
+    arrival delay of the previous flight.  Both come from one pass of the
+    skew-safe sequencing operator, carrying delay and departure minute
+    together as one struct.
+    """
+    carried = history.withColumn("_carry", F.struct(F.col(DELAY).alias("delay"),
+                                                    departure_minute().alias("minute")))
+    seq = sequence_within_groups(carried, TAIL, [*HISTORY_TIME_ORDER, key], "_carry",
+                                 stage_path, blocks=blocks, position="position",
+                                 previous="_prev")
+    gap = F.col("_carry.minute") - F.col("_prev.minute")
+    return seq.select(key, TAIL, gap.cast("int").alias("gap_minutes"),
+                      F.col("_prev.delay").cast("int").alias("previous_ArrDelay"), DELAY)
+
+
+# Gap bands of the turnaround report: label and upper bound in minutes (exclusive).
+GAP_BANDS = (("under_1h", 60), ("1h_to_2h", 120), ("2h_to_4h", 240), ("4h_to_8h", 480))
+
+
+def gap_band(gap: str = "gap_minutes", previous: str = "previous_ArrDelay") -> F.Column:
+    """The band of a turnaround gap; 'first_flight' and 'unknown_gap' where there is none."""
+    g = F.col(gap)
+    band = F.when(F.col(previous).isNull(), F.lit("first_flight")).when(g.isNull(), F.lit("unknown_gap"))
+    for label, upper in GAP_BANDS:
+        band = band.when(g < upper, F.lit(label))
+    return band.otherwise(F.lit("8h_or_more"))
+
+
+def turnaround_delay_report(turnaround: DataFrame) -> DataFrame:
+    """Per gap band: flights, mean previous and current arrival delay, and how often
+    a late previous flight is followed by a late arrival (delay carried over)."""
+    prev_late = F.col("previous_ArrDelay") > 0
+    late_after_late = F.when(prev_late, F.when(F.col(DELAY) > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    return (turnaround.groupBy(gap_band().alias("gap_band"))
+                      .agg(F.count(F.lit(1)).alias("flights"),
+                           F.avg("previous_ArrDelay").alias("mean_previous_arr_delay"),
+                           F.avg(DELAY).alias("mean_arr_delay"),
+                           F.count(F.when(prev_late, F.lit(1))).alias("after_late_flights"),
+                           F.avg(late_after_late).alias("late_after_late_share")))

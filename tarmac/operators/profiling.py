@@ -63,3 +63,33 @@ def approx_delay_quantiles(clean: DataFrame, accuracy: int = 10_000,
     return (clean.groupBy(key).agg(q.alias("_q"))
                  .select(key, *[F.col("_q")[i].cast("int").alias(n)
                                 for i, n in enumerate(("p50", "p90", "p99"))]))
+
+
+# A flight is on time when it arrives less than this many minutes late.
+ON_TIME_MINUTES = 15
+
+
+def delay_by_route(clean: DataFrame, label: str = LABEL, q: float = 0.9) -> DataFrame:
+    """Flights, mean and exact ``q`` quantile of the label per (Origin, Dest) route.
+
+    The quantile is the discrete one (``percentile_disc``): the smallest
+    delay with at least a share ``q`` of the route's flights at or below
+    it.  Its aggregation buffer is a count per distinct delay value, merged
+    map-side before the shuffle, so a route holding a third of all flights
+    costs one map of at most a few thousand delay values, never its rows.
+    """
+    pq = F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{label}`)")
+    return (clean.groupBy("Origin", "Dest")
+                 .agg(F.count(F.lit(1)).alias("flights"),
+                      F.avg(label).alias("mean_arr_delay"),
+                      pq.cast("int").alias("p90_arr_delay")))
+
+
+def carrier_month_profile(clean: DataFrame, label: str = LABEL,
+                          on_time_minutes: int = ON_TIME_MINUTES) -> DataFrame:
+    """Flights, mean arrival delay and on-time share per carrier and month."""
+    on_time = F.when(F.col(label) < F.lit(on_time_minutes), F.lit(1.0)).otherwise(F.lit(0.0))
+    return (clean.groupBy("UniqueCarrier", "Month")
+                 .agg(F.count(F.lit(1)).alias("flights"),
+                      F.avg(label).alias("mean_arr_delay"),
+                      F.avg(on_time).alias("on_time_share")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.columns import CLEAN_COLUMNS, DROPPED_COLUMNS, INT_COLUMNS, KEPT_SOURCE_COLUMNS, NA_TESTED_COLUMNS, SOURCE_COLUMNS
-from tarmac.operators import cleaning, profiling
+from tarmac.operators import cleaning, profiling, quality
 from tarmac.operators.evaluation import regression_metrics, regression_metrics_sql
 from tarmac.operators.records import CURRENT_RECORDS_SQL, latest_records
 from tarmac.plans.sqltext import with_ctes
@@ -134,6 +134,21 @@ def baseline_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_metrics(clean_frame(spark, data_dir), label="ArrDelay", prediction="DepDelay")
 
 
+def delay_by_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean and 90th percentile of arrival delay per route of the clean flights."""
+    return profiling.delay_by_route(clean_frame(spark, data_dir))
+
+
+def carrier_month_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay and on-time share per carrier and month of the clean flights."""
+    return profiling.carrier_month_profile(clean_frame(spark, data_dir))
+
+
+def tail_number_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and distinct tail numbers per tail number quality class."""
+    return quality.tail_number_quality(current_records(spark, data_dir))
+
+
 # ---------------------------------------------------------------- oracles
 
 _CURRENT = [("current", CURRENT_RECORDS_SQL)]
@@ -193,3 +208,29 @@ FROM clean""")
 BASELINE_METRICS_SQL = with_ctes(_CLEAN, regression_metrics_sql("clean", "ArrDelay", "DepDelay"))
 
 __all__ = [n for n in dir() if n.endswith("_job") or n.endswith("_SQL")]
+
+# Nearest rank: the smallest delay whose row number reaches 90% of the route's flights.
+DELAY_BY_ROUTE_SQL = with_ctes(_CLEAN, """
+SELECT Origin, Dest, CAST(count(*) AS BIGINT) AS flights, avg(ArrDelay) AS mean_arr_delay,
+       CAST(min(ArrDelay) FILTER (WHERE 10 * rn >= 9 * n) AS INTEGER) AS p90_arr_delay
+FROM (SELECT Origin, Dest, ArrDelay,
+             row_number() OVER (PARTITION BY Origin, Dest ORDER BY ArrDelay) AS rn,
+             count(*) OVER (PARTITION BY Origin, Dest) AS n
+      FROM clean) r
+GROUP BY Origin, Dest""")
+
+CARRIER_MONTH_PROFILE_SQL = with_ctes(_CLEAN, """
+SELECT UniqueCarrier, Month, CAST(count(*) AS BIGINT) AS flights, avg(ArrDelay) AS mean_arr_delay,
+       avg(CASE WHEN ArrDelay < 15 THEN 1.0 ELSE 0.0 END)::DOUBLE AS on_time_share
+FROM clean GROUP BY UniqueCarrier, Month""")
+
+TAIL_NUMBER_QUALITY_SQL = with_ctes(_CURRENT, """
+SELECT tail_class, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT TailNum) AS BIGINT) AS tails
+FROM (SELECT TailNum,
+             CASE WHEN TailNum IS NULL OR trim(TailNum) = '' OR TailNum = 'NA' THEN 'missing'
+                  WHEN regexp_matches(trim(TailNum), '^0+$') OR trim(TailNum) IN ('UNKNOW', 'UNKNOWN') THEN 'placeholder'
+                  WHEN length(TailNum) > 8 THEN 'over_long'
+                  WHEN regexp_matches(TailNum, '[a-z]') THEN 'lower_case'
+                  ELSE 'ok' END AS tail_class
+      FROM current) t
+GROUP BY tail_class""")

@@ -145,6 +145,22 @@ def delay_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.delay_distribution(history_frame(spark, data_dir))
 
 
+def _turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    stage = output_path(spark, data_dir, "turnaround_sequence_stage")
+    return hist.turnaround_history(history_frame(spark, data_dir), stage)
+
+
+def aircraft_turnaround_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history flight with the minutes since its aircraft's previous departure
+    and that flight's arrival delay."""
+    return _turnaround(spark, data_dir)
+
+
+def turnaround_delay_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much arrival delay is carried to the next flight, by turnaround gap band."""
+    return hist.turnaround_delay_report(_turnaround(spark, data_dir))
+
+
 # ---------------------------------------------------------------- oracles
 
 _INT_RE = "'^[ \\t\\r\\n]*([+-]?[0-9]+)[ \\t\\r\\n]*$'"
@@ -227,3 +243,33 @@ SELECT ArrDelay, CAST(count(*) AS BIGINT) AS flights,
        CAST(count(*) AS DOUBLE) / (SELECT count(ArrDelay) FROM history) AS probability,
        CAST(ArrDelay AS DOUBLE) / NULLIF(CAST((SELECT sum(ArrDelay) FROM history) AS DOUBLE), 0) AS share
 FROM history GROUP BY ArrDelay""")
+
+# DuckDB: history flights with the gap since the aircraft's previous departure.
+_TURNAROUND_SQL = """
+SELECT flight_id, TailNum, CAST(dep_min - lag(dep_min) OVER w AS INTEGER) AS gap_minutes,
+       lag(ArrDelay) OVER w AS previous_ArrDelay, ArrDelay
+FROM (SELECT *,
+             CASE WHEN Year BETWEEN 1 AND 9999 AND DepTime BETWEEN 0 AND 2400 AND DepTime % 100 < 60
+                  THEN date_diff('day', DATE '1970-01-01', TRY(make_date(Year, Month, DayOfMonth))) * 1440
+                       + (DepTime // 100) * 60 + DepTime % 100 END AS dep_min
+      FROM history) h
+WINDOW w AS (PARTITION BY TailNum ORDER BY Year, Month, DayOfMonth, DepTime, flight_id)
+"""
+_T = _H + [("turn", _TURNAROUND_SQL)]
+
+AIRCRAFT_TURNAROUND_SQL = with_ctes(_T, "SELECT * FROM turn")
+TURNAROUND_DELAY_REPORT_SQL = with_ctes(_T, """
+SELECT CASE WHEN previous_ArrDelay IS NULL THEN 'first_flight'
+            WHEN gap_minutes IS NULL THEN 'unknown_gap'
+            WHEN gap_minutes < 60 THEN 'under_1h'
+            WHEN gap_minutes < 120 THEN '1h_to_2h'
+            WHEN gap_minutes < 240 THEN '2h_to_4h'
+            WHEN gap_minutes < 480 THEN '4h_to_8h'
+            ELSE '8h_or_more' END AS gap_band,
+       CAST(count(*) AS BIGINT) AS flights,
+       avg(previous_ArrDelay) AS mean_previous_arr_delay,
+       avg(ArrDelay) AS mean_arr_delay,
+       CAST(count(CASE WHEN previous_ArrDelay > 0 THEN 1 END) AS BIGINT) AS after_late_flights,
+       avg(CASE WHEN previous_ArrDelay > 0 THEN CASE WHEN ArrDelay > 0 THEN 1.0 ELSE 0.0 END END)::DOUBLE
+         AS late_after_late_share
+FROM turn GROUP BY 1""")
