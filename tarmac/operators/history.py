@@ -36,6 +36,15 @@ def aircraft_history(current: DataFrame, key: str = KEY) -> DataFrame:
     return typed.where(ok)
 
 
+def in_history() -> F.Column:
+    """True where a raw record enters the history: a tail number and parsable
+    date, departure time and arrival delay (the rule of :func:`aircraft_history`)."""
+    ok = F.col(TAIL).isNotNull()
+    for src, _ in _HISTORY_FIELDS:
+        ok = ok & parse_int(src).isNotNull()
+    return ok
+
+
 def sequenced_history(history: DataFrame, stage_path: str, blocks: int | None = None,
                       key: str = KEY) -> DataFrame:
     """History rows with their position in the aircraft's time order and the previous delay."""

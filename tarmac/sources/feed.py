@@ -100,11 +100,15 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.withColumn("_fields", fields).withColumn("reason", reason)
 
 
+def bound_field(column: str) -> Column:
+    """A source column of a classified line: the field at the column's header position."""
+    return F.get(F.col("_fields"), F.col(f"_pos_{column}") - 1)
+
+
 def bind_records(classified: DataFrame) -> DataFrame:
     """Record lines as raw on-time rows: fields bound to columns by header position."""
-    cols = [F.get(F.col("_fields"), F.col(f"_pos_{c}") - 1).alias(c) for c in SOURCE_COLUMNS]
     return (classified.where(F.col("reason") == F.lit(REASON_RECORD))
-                      .select("line_id", "file_name", "line_no", *cols))
+                      .select("line_id", "file_name", "line_no", *[bound_field(c).alias(c) for c in SOURCE_COLUMNS]))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
