@@ -130,11 +130,20 @@ def train_feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ model store
 
 def _fingerprint(spark: SparkSession, data_dir: str, settings: ForestSettings) -> str:
-    """A digest of the input versions and the settings, computed in one scan of two columns."""
-    row = (read_ontime(spark, data_dir)
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.sum(F.xxhash64("flight_id", "received_at").cast("decimal(38,0)")).alias("h"))
-           .first())
+    """A digest of the input files and the settings, read from file metadata only.
+
+    Path, size and modification time of every input file (the hidden
+    ``_metadata`` column) and the row count identify the input; the scan
+    reads no column data (an empty ``ReadSchema``), so checking whether a
+    kept model is current costs a listing and the Parquet footers, not a
+    pass over the records.
+    """
+    files = read_ontime(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    row = (files.agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.xxhash64("file_path", "file_size", "file_modification_time")
+                            .cast("decimal(38,0)")).alias("h"))
+                .first())
     return json.dumps({"rows": row["n"], "hash": str(row["h"]), "settings": settings.as_dict()}, sort_keys=True)
 
 

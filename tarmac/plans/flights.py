@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.columns import CLEAN_COLUMNS, DROPPED_COLUMNS, INT_COLUMNS, KEPT_SOURCE_COLUMNS, NA_TESTED_COLUMNS, SOURCE_COLUMNS
-from tarmac.operators import cleaning, profiling, quality
+from tarmac.operators import cleaning, disruptions, profiling, quality
 from tarmac.operators.evaluation import regression_metrics, regression_metrics_sql
 from tarmac.operators.records import CURRENT_RECORDS_SQL, latest_records
 from tarmac.plans.sqltext import with_ctes
@@ -149,6 +149,16 @@ def tail_number_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.tail_number_quality(current_records(spark, data_dir))
 
 
+def cancellation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations and their codes per carrier and month of the current records."""
+    return disruptions.cancellation_report(current_records(spark, data_dir))
+
+
+def delay_cause_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes per cause and each cause's share, per carrier of the current records."""
+    return disruptions.delay_cause_breakdown(current_records(spark, data_dir))
+
+
 # ---------------------------------------------------------------- oracles
 
 _CURRENT = [("current", CURRENT_RECORDS_SQL)]
@@ -234,3 +244,28 @@ FROM (SELECT TailNum,
                   ELSE 'ok' END AS tail_class
       FROM current) t
 GROUP BY tail_class""")
+
+CANCELLATION_REPORT_SQL = with_ctes(_CURRENT, f"""
+SELECT UniqueCarrier, Month, flights, cancelled, carrier_cancellations, weather_cancellations,
+       nas_cancellations, security_cancellations, CAST(cancelled AS DOUBLE) / flights AS cancelled_share
+FROM (SELECT UniqueCarrier, {_int_sql('Month')} AS Month, CAST(count(*) AS BIGINT) AS flights,
+             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1) AS BIGINT) AS cancelled,
+             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'A') AS BIGINT)
+               AS carrier_cancellations,
+             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'B') AS BIGINT)
+               AS weather_cancellations,
+             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'C') AS BIGINT)
+               AS nas_cancellations,
+             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'D') AS BIGINT)
+               AS security_cancellations
+      FROM current GROUP BY UniqueCarrier, {_int_sql('Month')}) t""")
+
+_CAUSES = disruptions.CAUSE_COLUMNS
+DELAY_CAUSE_BREAKDOWN_SQL = with_ctes(_CURRENT, "SELECT UniqueCarrier, flights_with_cause, "
+    + ", ".join(_CAUSES) + ", cause_minutes, "
+    + ", ".join(f"CAST({c} AS DOUBLE) / NULLIF(CAST(cause_minutes AS DOUBLE), 0) AS {c}_share" for c in _CAUSES)
+    + " FROM (SELECT *, " + " + ".join(_CAUSES) + " AS cause_minutes FROM (SELECT UniqueCarrier, "
+    + "CAST(count(*) FILTER (WHERE " + " OR ".join(f"{_int_sql(c)} IS NOT NULL" for c in _CAUSES)
+    + ") AS BIGINT) AS flights_with_cause, "
+    + ", ".join(f"CAST(coalesce(sum({_int_sql(c)}), 0) AS BIGINT) AS {c}" for c in _CAUSES)
+    + " FROM current GROUP BY UniqueCarrier) s) t")

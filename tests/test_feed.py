@@ -95,3 +95,20 @@ def test_hand_made_lines(spark):
     assert rows[0].Year == "0" and rows[0].DayofMonth == "2"
     reasons = {r.line_no: r.reason for r in rejected.collect()}
     assert reasons == {1: "header", 3: "comment", 4: "empty", 5: "repeated_header", 6: "field_count"}
+
+
+def test_landed_in_one_pass_equals_parse(spark, odd_dir):
+    import tempfile
+
+    from tarmac.plans.feed import land_parsed_lines
+    from tests.conftest import rows_of
+
+    lines = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records, rejected = land_parsed_lines(lines, f"{folder}/parsed")
+    want_records, want_rejected, _ = ingest_feed(lines)
+    assert records.columns == want_records.columns
+    assert rows_of(records) == rows_of(want_records)
+    assert rows_of(rejected) == rows_of(want_rejected)
+    empty_records, empty_rejected = land_parsed_lines(lines.limit(0), f"{folder}/empty")
+    assert empty_records.count() == 0 and empty_rejected.count() == 0

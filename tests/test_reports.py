@@ -1,5 +1,5 @@
-"""Route and carrier profiles, tail number quality and turnarounds on small built rows,
-each against a brute-force computation in plain Python."""
+"""Route and carrier profiles, tail number quality, turnarounds, cancellations and delay causes
+on small built rows, each against a brute-force computation or hand-counted values."""
 
 import datetime
 import math
@@ -109,3 +109,26 @@ def test_turnaround_matches_brute_force(spark):
         turnaround_history(df, stage + "2", blocks=8)).collect()}
     assert report["first_flight"] == 3
     assert sum(report.values()) == len(rows)
+
+
+def test_cancellations_and_causes(spark):
+    from tarmac.operators.disruptions import cancellation_report, delay_cause_breakdown
+
+    # Invented records: flags and codes in awkward forms, cause fields with 'NA' and blanks.
+    rows = [("C1", "1", "1", "A", "10", "0", "NA", None, "5"),
+            ("C1", "1", " 1 ", " B", "NA", "NA", "NA", "NA", "NA"),
+            ("C1", "1", "1.0", "C", "3", "", "2", "0", "0"),
+            ("C1", "1", "0", None, None, None, None, None, None),
+            ("C2", "2", "NA", "D", "0", "0", "0", "0", "0")]
+    df = spark.createDataFrame(rows, "UniqueCarrier string, Month string, Cancelled string, CancellationCode string, "
+                                     "CarrierDelay string, WeatherDelay string, NASDelay string, SecurityDelay string, "
+                                     "LateAircraftDelay string")
+    got = {(r.UniqueCarrier, r.Month): (r.flights, r.cancelled, r.carrier_cancellations, r.weather_cancellations,
+                                        r.nas_cancellations, r.security_cancellations, r.cancelled_share)
+           for r in cancellation_report(df).collect()}
+    assert got == {("C1", 1): (4, 2, 1, 1, 0, 0, 0.5), ("C2", 2): (1, 0, 0, 0, 0, 0, 0.0)}
+    causes = {r.UniqueCarrier: r for r in delay_cause_breakdown(df).collect()}
+    c1 = causes["C1"]
+    assert (c1.flights_with_cause, c1.CarrierDelay, c1.NASDelay, c1.LateAircraftDelay, c1.cause_minutes) == (2, 13, 2, 5, 20)
+    assert c1.CarrierDelay_share == 13 / 20
+    assert causes["C2"].cause_minutes == 0 and causes["C2"].CarrierDelay_share is None
