@@ -4,7 +4,7 @@ Feature state is fitted on one table (all clean rows, or training rows only)
 and applied to any table:
 
 * the hourly mean: the mean label per scheduled hour, a small aggregate
-  joined back on the hour (adaptive execution broadcasts it), with the mean
+  broadcast after a size check and joined back on the hour, with the mean
   of all fitted rows for an hour the fit never saw;
 * category codes: one multi-column ``StringIndexer``, most frequent value
   first, equal counts by text; the codes carry nominal metadata, which the
@@ -36,6 +36,7 @@ from tarmac.columns import (
     UNSCALED_COLUMN,
     index_name,
 )
+from tarmac.operators.lookup import bounded_lookup
 
 MEAN = "MeanArrDelay"
 FEATURES = "features"
@@ -71,7 +72,7 @@ class FeatureState:
     def load(spark: SparkSession, path: str) -> "FeatureState":
         """Read a state written by :meth:`save`."""
         meta = json.loads(spark.read.json(f"{path}/scalars").first()["meta"])
-        return FeatureState(spark.read.parquet(f"{path}/hour_means"), meta["fallback_mean"],
+        return FeatureState(bounded_lookup(spark.read.parquet(f"{path}/hour_means")), meta["fallback_mean"],
                             StringIndexerModel.load(f"{path}/indexer"), meta["deviations"])
 
 
@@ -124,7 +125,7 @@ def fit_feature_state(df: DataFrame, handle_invalid: str = "error", label: str =
     deviations are computed after the means are attached, since the mean is
     itself a scaled feature.
     """
-    means = fit_hour_means(df, label=label)
+    means = bounded_lookup(fit_hour_means(df, label=label))
     fallback = df.agg(F.avg(label)).first()[0]
     indexer = fit_indexer(df, handle_invalid)
     with_mean = apply_hour_means(df, means, fallback)

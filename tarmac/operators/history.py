@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.columns import HISTORY_TIME_ORDER
 from tarmac.functions.parsing import parse_int
+from tarmac.operators.lookup import bounded_lookup
 from tarmac.operators.sequence import sequence_within_groups
 
 TAIL = "TailNum"
@@ -164,10 +165,11 @@ def value_probability(history: DataFrame) -> DataFrame:
 def left_join_probability(history: DataFrame, key: str = KEY) -> DataFrame:
     """Each history flight with the probability of its own delay value.
 
-    The probability table has one row per delay value; adaptive execution
-    broadcasts it when it is small and otherwise splits skewed delay values.
+    The probability table has one row per delay value; it is broadcast when
+    a size check bounds it, and otherwise joined by a shuffle in which
+    adaptive execution splits skewed delay values.
     """
-    probs = value_probability(history)
+    probs = bounded_lookup(value_probability(history))
     return history.select(key, TAIL, DELAY).join(probs, DELAY, "left").select(key, TAIL, DELAY, "Probability")
 
 

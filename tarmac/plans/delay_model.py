@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tarmac.columns import CATEGORICAL_COLUMNS, CLEAN_COLUMNS, SCALED_COLUMNS, index_name
 from tarmac.operators import features as feat
 from tarmac.operators.evaluation import regression_metrics
+from tarmac.operators.lookup import bounded_lookup
 from tarmac.operators.model import (
     DEFAULT_FOREST,
     ForestSettings,
@@ -75,7 +76,7 @@ def flight_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_group_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean flight paired with the mean delay of its scheduled hour."""
     clean = clean_frame(spark, data_dir)
-    means = feat.fit_hour_means(clean)
+    means = bounded_lookup(feat.fit_hour_means(clean))
     return clean.join(means, "CRSDepTime", "inner").select(KEY, "CRSDepTime", "ArrDelay", feat.MEAN)
 
 

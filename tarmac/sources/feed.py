@@ -15,8 +15,10 @@ names its own column order in its first line (the line with the smallest
   differs from the header's are set aside with a reason.
 
 Everything is built-in column expressions plus one aggregation per file and
-one join of lines to their file's header; a very large file is split by
-adaptive execution's skew handling like any other hot join key.
+one join of lines to their file's header.  The header table has one row per
+file and is broadcast when a size check bounds it; beyond that bound the
+join is a shuffle join in which adaptive execution splits a very large
+file like any other hot key.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.columns import SOURCE_COLUMNS
+from tarmac.operators.lookup import bounded_lookup
 
 # Commas that have an even number of double quotes after them lie outside quotes.
 _SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -88,7 +91,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line with its file's header, its fields and the reason it is or is not a record."""
     text = _strip_cr(F.col("line"))
-    joined = lines.join(headers, "file_name", "inner")
+    joined = lines.join(bounded_lookup(headers), "file_name", "inner")
     fields = split_fields(text)
     reason = (F.when(F.col("line_no") == F.col("header_no"), F.lit(REASON_HEADER))
                .when(F.size("missing") > 0, F.lit(REASON_BAD_HEADER))
