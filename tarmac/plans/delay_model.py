@@ -59,8 +59,19 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(clean_frame(spark, data_dir), KEY)
 
 
+def landed_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean flights with their split, landed as ``split_rows``.
+
+    Fitting feature state takes several passes (means, codes, deviations);
+    they read the landed table instead of reducing the delivered versions
+    again each time.
+    """
+    return _land(split_rows(spark, data_dir), output_path(spark, data_dir, "split_rows"))
+
+
 def fitted_on_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.FeatureState]:
-    clean = clean_frame(spark, data_dir)
+    """The clean flights, landed as ``feature_fit_rows``, and feature state fitted on all of them."""
+    clean = _land(clean_frame(spark, data_dir), output_path(spark, data_dir, "feature_fit_rows"))
     return clean, feat.fit_feature_state(clean)
 
 
@@ -117,14 +128,14 @@ def _train_state(rows: DataFrame) -> feat.FeatureState:
 
 def train_fitted_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means and codes fitted on training rows only, for every clean flight."""
-    rows = split_rows(spark, data_dir)
+    rows = landed_split_rows(spark, data_dir)
     out = feat.add_codes_and_means(rows, _train_state(rows))
     return out.select(KEY, "split", feat.MEAN, *[index_name(c) for c in CATEGORICAL_COLUMNS])
 
 
 def train_feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors of every clean flight with all state fitted on training rows."""
-    rows = split_rows(spark, data_dir)
+    rows = landed_split_rows(spark, data_dir)
     return feat.vectors_as_arrays(feat.build_vectors(rows, _train_state(rows), KEY, keep=("split",)))
 
 
