@@ -85,6 +85,19 @@ def delay_by_route(clean: DataFrame, label: str = LABEL, q: float = 0.9) -> Data
                       pq.cast("int").alias("p90_arr_delay")))
 
 
+def origin_hour_congestion(clean: DataFrame, q: float = 0.9) -> DataFrame:
+    """Flights, mean and exact ``q`` quantile of departure delay per origin and scheduled hour.
+
+    The same discrete quantile as :func:`delay_by_route`, over the delay at
+    take-off, so hours in which an airport's departures queue stand out.
+    """
+    pq = F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY DepDelay)")
+    return (clean.groupBy("Origin", HOUR)
+                 .agg(F.count(F.lit(1)).alias("flights"),
+                      F.avg("DepDelay").alias("mean_dep_delay"),
+                      pq.cast("int").alias("p90_dep_delay")))
+
+
 def carrier_month_profile(clean: DataFrame, label: str = LABEL,
                           on_time_minutes: int = ON_TIME_MINUTES) -> DataFrame:
     """Flights, mean arrival delay and on-time share per carrier and month."""

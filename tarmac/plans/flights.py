@@ -139,6 +139,11 @@ def delay_by_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.delay_by_route(clean_frame(spark, data_dir))
 
 
+def origin_hour_congestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean and 90th percentile of departure delay per origin and scheduled hour."""
+    return profiling.origin_hour_congestion(clean_frame(spark, data_dir))
+
+
 def carrier_month_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay and on-time share per carrier and month of the clean flights."""
     return profiling.carrier_month_profile(clean_frame(spark, data_dir))
@@ -229,6 +234,15 @@ FROM (SELECT Origin, Dest, ArrDelay,
       FROM clean) r
 GROUP BY Origin, Dest""")
 
+ORIGIN_HOUR_CONGESTION_SQL = with_ctes(_CLEAN, """
+SELECT Origin, CRSDepTime, CAST(count(*) AS BIGINT) AS flights, avg(DepDelay) AS mean_dep_delay,
+       CAST(min(DepDelay) FILTER (WHERE 10 * rn >= 9 * n) AS INTEGER) AS p90_dep_delay
+FROM (SELECT Origin, CRSDepTime, DepDelay,
+             row_number() OVER (PARTITION BY Origin, CRSDepTime ORDER BY DepDelay) AS rn,
+             count(*) OVER (PARTITION BY Origin, CRSDepTime) AS n
+      FROM clean) r
+GROUP BY Origin, CRSDepTime""")
+
 CARRIER_MONTH_PROFILE_SQL = with_ctes(_CLEAN, """
 SELECT UniqueCarrier, Month, CAST(count(*) AS BIGINT) AS flights, avg(ArrDelay) AS mean_arr_delay,
        avg(CASE WHEN ArrDelay < 15 THEN 1.0 ELSE 0.0 END)::DOUBLE AS on_time_share
