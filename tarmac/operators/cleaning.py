@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tarmac.columns import (
     CLEAN_COLUMNS,
-    CODE_COLUMNS,
     DROPPED_COLUMNS,
     HOUR_COLUMNS,
     INT_COLUMNS,

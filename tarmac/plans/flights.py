@@ -9,9 +9,8 @@ serve as the jobs' test oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tarmac.columns import CLEAN_COLUMNS, DROPPED_COLUMNS, INT_COLUMNS, KEPT_SOURCE_COLUMNS, NA_TESTED_COLUMNS, SOURCE_COLUMNS
+from tarmac.columns import DROPPED_COLUMNS, INT_COLUMNS, KEPT_SOURCE_COLUMNS, NA_TESTED_COLUMNS, SOURCE_COLUMNS
 from tarmac.operators import cleaning, disruptions, profiling, quality
 from tarmac.operators.evaluation import regression_metrics, regression_metrics_sql
 from tarmac.operators.records import CURRENT_RECORDS_SQL, latest_records

@@ -1,6 +1,5 @@
 """Split, codes and scaling."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
