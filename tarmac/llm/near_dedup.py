@@ -246,3 +246,9 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     component = F.coalesce("_component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts whose group holds a smaller identifier; all columns stay as they are."""
+    gone = find_near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_gone_id")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
