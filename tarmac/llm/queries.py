@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, mixing, near_dedup
+from tarmac.llm import exact_dedup, line_dedup, mixing, near_dedup
 from tarmac.sources.tables import read_table
 
 
@@ -21,3 +22,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all sources of the documents to their target weights."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("repeats")
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop from every document the lines that at least ten documents share; texts are returned as digests."""
+    cleaned = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"), min_documents=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
