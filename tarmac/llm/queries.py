@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, line_dedup, mixing, near_dedup
+from tarmac.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup
 from tarmac.sources.tables import read_table
 
 
@@ -28,3 +28,9 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop from every document the lines that at least ten documents share; texts are returned as digests."""
     cleaned = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"), min_documents=10)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that hold passages of the benchmark."""
+    return decontamination.find_benchmark_passages(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
