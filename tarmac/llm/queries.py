@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup
+from tarmac.llm import decontamination, exact_dedup, language_model, line_dedup, mixing, near_dedup
 from tarmac.sources.tables import read_table
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """True for the documents that a model must not learn from: one of ``folds`` parts by a checksum of the identifier."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group every document with its near duplicates."""
     return near_dedup.find_near_copies(read_table(spark, data_dir, "documents"))
@@ -34,3 +39,11 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that hold passages of the benchmark."""
     return decontamination.find_benchmark_passages(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = language_model.score_texts(docs, learn=~held_out(7, 2))
+    return scores.withColumn("held_out", held_out(7, 2)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
