@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, exact_dedup, language_model, line_dedup, mixing, near_dedup
+from tarmac.llm import decontamination, exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup
 from tarmac.sources.tables import read_table
 
 
@@ -47,3 +47,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = language_model.score_texts(docs, learn=~held_out(7, 2))
     return scores.withColumn("held_out", held_out(7, 2)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from two thirds of the labelled ones."""
+    found = language_id.identify_languages(read_table(spark, data_dir, "documents"), learn=~held_out(3, 1))
+    return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
