@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.llm import exact_dedup, mixing, near_dedup
+from tarmac.llm import decontamination, exact_dedup, language_id, mixing, near_dedup
 from tarmac.session import Stages
 from tarmac.sources.tables import read_table
 
 
+def language_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop texts that are in no language."""
+    return language_id.drop_undetermined(docs)
+
+
 def exact_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each identical text."""
     return exact_dedup.drop_exact_copies(docs, keep="largest")
@@ -25,14 +30,21 @@ def near_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return near_dedup.drop_near_copies(docs)
 
 
+def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
+    return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
 def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Choose how often each document is taken so that sources reach their target weights."""
     return mixing.mix_sources(docs)
 
 
 STAGES = [
+    ("language identification", language_stage),
     ("exact dedup", exact_dedup_stage),
     ("near dedup", near_dedup_stage),
+    ("benchmark decontamination", decontamination_stage),
     ("source mixing", mixing_stage),
 ]
 

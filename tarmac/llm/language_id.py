@@ -22,8 +22,8 @@ from tarmac.llm.words import text_slices
 WINDOW = 48
 HIDDEN = 8
 SAMPLE_TEXTS = 1_500  # texts per language to learn from
-SAMPLE_WINDOWS = 4  # windows of each
-EPOCHS = 4
+SAMPLE_WINDOWS = 6  # windows of each
+STEPS = 250
 BATCH = 512
 LEARNING_RATE = 0.02
 _AT_ONCE = 1024
@@ -130,15 +130,15 @@ class ByteNetwork:
                 flow = flow * update + loops.T @ back
         return float(loss), found
 
-    def train(self, letters: np.ndarray, labels: np.ndarray, epochs: int = EPOCHS, seed: int = 6) -> ByteNetwork:
+    def train(self, letters: np.ndarray, labels: np.ndarray, steps: int = STEPS, seed: int = 6) -> ByteNetwork:
         """Fit the weights with Adam on windows and the language of each."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         spread = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        turns = [b for _ in range(epochs) for b in np.array_split(rng.permutation(len(letters)), -(-len(letters) // BATCH))]
-        for turn, rows in enumerate(turns, 1):
+        for turn in range(1, steps + 1):
+            rows = rng.integers(0, len(letters), BATCH)
             _, found = self.gradients(letters[rows], labels[rows])
-            rate = LEARNING_RATE * min(1.0, 2 * (1 - (turn - 1) / len(turns)))
+            rate = LEARNING_RATE * min(1.0, 2 * (1 - (turn - 1) / steps))
             for k, g in found.items():
                 mean[k] += 0.1 * (g - mean[k])
                 spread[k] += 0.01 * (g * g - spread[k])
@@ -173,8 +173,8 @@ def train_network(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Byte
                         picked = letters[np.linspace(0, len(letters) - 1, min(SAMPLE_WINDOWS, len(letters))).astype(int)]
                         yield pa.RecordBatch.from_pydict({"lang": [lang], "letters": pa.array([picked.tobytes()], pa.binary())})
 
-    sample = labelled_sample(labelled.select("doc_id", "text", "lang"), "lang", sample_texts)
-    rows = sorted((r.lang, r.letters) for r in sample.mapInArrow(cut, "lang string, letters binary").collect())
+    sample = labelled_sample(labelled.select("doc_id", "text", "lang").where("text IS NOT NULL"), "lang", sample_texts)
+    rows = sorted((r.lang, r.letters) for r in sample.drop("weight").mapInArrow(cut, "lang string, letters binary").collect())
     if not rows:
         return None
     languages = sorted({lang for lang, _ in rows})
@@ -209,3 +209,16 @@ def identify_languages(docs: DataFrame, learn: Column, sample_texts: int = SAMPL
                                                  ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(predict, _PREDICTION_SCHEMA)
+
+
+def drop_undetermined(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """``docs`` without the texts that are in no language: missing ones and those without letters.
+
+    Learns from every labelled row; without labels nothing can be predicted,
+    and all texts with letters stay.  All columns stay as they are.  Rows are
+    told apart by identifier and text.
+    """
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    found = identify_languages(keyed.select(F.col("_row_key").alias("doc_id"), "text", "lang"), F.lit(True), sample_texts)
+    gone = found.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_row_key")).distinct()
+    return keyed.join(gone, "_row_key", "left_anti").drop("_row_key")

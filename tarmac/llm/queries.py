@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup
+from tarmac.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    language_model,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    toxicity,
+)
 from tarmac.sources.tables import read_table
 
 
@@ -53,3 +64,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from two thirds of the labelled ones."""
     found = language_id.identify_languages(read_table(spark, data_dir, "documents"), learn=~held_out(3, 1))
     return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learning from the labels of four fifths of them."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(5, 0))
+    docs = read_table(spark, data_dir, "documents")
+    return quality.score_quality(docs, labels).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every document's toxicity, learning from the labels of four fifths of them."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(5, 0))
+    return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels).withColumn("held_out", held_out(5, 0))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    texts = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

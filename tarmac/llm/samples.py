@@ -1,4 +1,4 @@
-"""Bounded samples of labelled texts for fitting classifiers on the driver."""
+"""Bounded samples of labelled documents for fitting classifiers on the driver."""
 
 from __future__ import annotations
 
@@ -7,16 +7,27 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(rows: DataFrame, label: str, per_label: int, max_labels: int = 256) -> DataFrame:
-    """About ``per_label`` rows of each label, chosen by a hash of identifier and text, so reruns agree.
+    """About ``per_label`` rows of each label, chosen by a hash of ``doc_id``, so reruns agree.
 
     Labels are counted first; each gets the share of its rows that leads to
-    the wanted number.  Rows without label or text are left out.  Of more
-    than ``max_labels`` labels, the most frequent are used.
+    the wanted number.  ``weight`` says how many rows a chosen row stands
+    for.  Rows without label are left out.  Of more than ``max_labels``
+    labels, the most frequent are used.
     """
-    rows = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull())
+    rows = rows.where(F.col(label).isNotNull())
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), label).limit(max_labels).collect()
     chance = F.lit(0.0)
     for value, n in counts:
         chance = F.when(F.col(label) == value, min(1.0, per_label / n)).otherwise(chance)
-    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    return rows.where(place < chance)
+    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    return rows.where(place < chance).withColumn("weight", 1 / chance)
+
+
+def sampled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``doc_id``, ``text``, ``label`` and ``weight`` of a sample of the documents that ``labels`` marks.
+
+    The sample is drawn from identifiers alone.  It holds at most about
+    ``per_label`` rows per label, which bounds what is broadcast to the scan.
+    """
+    chosen = labelled_sample(labels.select("doc_id", F.col(label).alias("label")), "label", per_label)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
