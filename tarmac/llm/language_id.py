@@ -214,10 +214,11 @@ def identify_languages(docs: DataFrame, learn: Column, sample_texts: int = SAMPL
 def drop_undetermined(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
     """``docs`` without the texts that are in no language: missing ones and those without letters.
 
-    Learns from every labelled row; without labels nothing can be predicted,
-    and all texts with letters stay.  All columns stay as they are.  Rows are
-    told apart by identifier and text.
+    Learns from every labelled row; without any, all documents stay.  All
+    columns stay as they are.  Rows are told apart by identifier and text.
     """
+    if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
+        return docs
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     found = identify_languages(keyed.select(F.col("_row_key").alias("doc_id"), "text", "lang"), F.lit(True), sample_texts)
     gone = found.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_row_key")).distinct()
