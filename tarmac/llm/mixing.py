@@ -105,7 +105,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
         edge = stages.land(edge.join(found, edge["_source"].eqNullSafe(found["_s"]), "left").select(
             "_source", "source_size", "target", "_whole",
             (F.col("_budget") - F.coalesce("_used", F.lit(0))).alias("_budget"),
-            F.when(F.col("_s").isNull(), F.col("_low"))
+            F.when(F.col("_last").isNull(), F.col("_low"))
              .otherwise(F.shiftleft(F.coalesce("_next", F.col("_last") + 1), width)).alias("_low")))
 
     edge = edge.withColumnRenamed("_source", "_s")
