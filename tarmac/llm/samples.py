@@ -20,7 +20,7 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, max_labels: int
     for value, n in counts:
         chance = F.when(F.col(label) == value, min(1.0, per_label / n)).otherwise(chance)
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return rows.where(place < chance).withColumn("weight", 1 / chance)
+    return rows.where(place < chance).withColumn("weight", F.try_divide(F.lit(1.0), chance))
 
 
 def sampled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
