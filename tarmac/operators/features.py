@@ -36,7 +36,7 @@ from tarmac.columns import (
     UNSCALED_COLUMN,
     index_name,
 )
-from tarmac.operators.lookup import bounded_lookup
+from tarmac.operators.lookup import landed_lookup
 
 MEAN = "MeanArrDelay"
 FEATURES = "features"
@@ -72,7 +72,7 @@ class FeatureState:
     def load(spark: SparkSession, path: str) -> "FeatureState":
         """Read a state written by :meth:`save`."""
         meta = json.loads(spark.read.json(f"{path}/scalars").first()["meta"])
-        return FeatureState(bounded_lookup(spark.read.parquet(f"{path}/hour_means")), meta["fallback_mean"],
+        return FeatureState(spark.read.parquet(f"{path}/hour_means"), meta["fallback_mean"],
                             StringIndexerModel.load(f"{path}/indexer"), meta["deviations"])
 
 
@@ -125,7 +125,7 @@ def fit_feature_state(df: DataFrame, handle_invalid: str = "error", label: str =
     deviations are computed after the means are attached, since the mean is
     itself a scaled feature.
     """
-    means = bounded_lookup(fit_hour_means(df, label=label))
+    means = landed_lookup(fit_hour_means(df, label=label))
     fallback = df.agg(F.avg(label)).first()[0]
     indexer = fit_indexer(df, handle_invalid)
     with_mean = apply_hour_means(df, means, fallback)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.columns import HISTORY_TIME_ORDER
 from tarmac.functions.parsing import parse_int
-from tarmac.operators.lookup import bounded_lookup
+from tarmac.operators.lookup import landed_lookup
 from tarmac.operators.sequence import sequence_within_groups
 
 TAIL = "TailNum"
@@ -169,7 +169,7 @@ def left_join_probability(history: DataFrame, key: str = KEY) -> DataFrame:
     a size check bounds it, and otherwise joined by a shuffle in which
     adaptive execution splits skewed delay values.
     """
-    probs = bounded_lookup(value_probability(history))
+    probs = landed_lookup(value_probability(history))
     return history.select(key, TAIL, DELAY).join(probs, DELAY, "left").select(key, TAIL, DELAY, "Probability")
 
 
@@ -241,7 +241,7 @@ def turnaround_history(history: DataFrame, stage_path: str, blocks: int | None =
                                  stage_path, blocks=blocks, position="position",
                                  previous="_prev")
     gap = F.col("_carry.minute") - F.col("_prev.minute")
-    return seq.select(key, TAIL, gap.cast("int").alias("gap_minutes"),
+    return seq.select(key, TAIL, gap.cast("long").alias("gap_minutes"),
                       F.col("_prev.delay").cast("int").alias("previous_ArrDelay"), DELAY)
 
 

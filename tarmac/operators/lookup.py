@@ -3,30 +3,23 @@
 Hourly means, delay-value probabilities and file headers are small tables
 derived from large ones.  Joined as they are, the planner cannot know they
 are small (their size estimate is that of the table they were aggregated
-from), so the large side would be shuffled on the join key; with adaptive
-execution the shuffle is written before the join is re-planned.  A key such
-as the scheduled hour has only a few dozen values, so each of those tasks
-would receive a large share of all rows.
+from), so the large side would be shuffled on the join key.  A key such as the
+scheduled hour has only a few dozen values, so each of those tasks would
+receive a large share of all rows.
 
-``bounded_lookup`` checks the size first: it fetches at most
-``max_rows + 1`` rows of the small table, and when there are no more than
-``max_rows`` it returns them as a local table marked for broadcast.  Beyond
-that bound the table is returned unchanged and the join stays a shuffle
-join, which adaptive execution splits when a key is skewed.
+``landed_lookup`` writes the small table to the shared folder and reads it
+back.  The planner then knows its size in bytes and chooses the join itself:
+a broadcast within ``spark.sql.autoBroadcastJoinThreshold``, else a shuffle
+join that adaptive execution splits when a key is skewed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Most rows a lookup table may have to be broadcast.
-DEFAULT_MAX_ROWS = 100_000
+from tarmac.session import Stages
 
 
-def bounded_lookup(small: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``small`` as a broadcast local table when it holds at most ``max_rows`` rows, else unchanged."""
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return small
-    return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
+def landed_lookup(small: DataFrame) -> DataFrame:
+    """``small`` as a written table of known size."""
+    return Stages(small.sparkSession, "lookup").land(small)

@@ -27,8 +27,7 @@ class ForestSettings:
     feature_subset: str = "onethird"
     seed: int = 5149
     max_memory_mb: int = 512
-    rows_per_partition: int = 1_000_000
-    min_partitions: int = 4
+    partitions: int = 8
 
     def as_dict(self) -> dict:
         return asdict(self)
@@ -46,31 +45,17 @@ def forest_estimator(settings: ForestSettings = DEFAULT_FOREST) -> RandomForestR
         seed=settings.seed, maxMemoryInMB=settings.max_memory_mb)
 
 
-def fit_partitions(rows: int, settings: ForestSettings = DEFAULT_FOREST) -> int:
-    """Number of partitions the forest is trained from.
-
-    Each level of tree growth has every task build the bin statistics of
-    all nodes being split (up to ``max_memory_mb``), and those statistics
-    are shuffled once per task.  Tasks beyond what the rows need repeat that
-    work and multiply the shuffle, so the count follows the row count
-    (``rows_per_partition``) with a small floor, not the shuffle setting.
-    It depends only on the rows and the settings, so a refit is repeatable
-    on any cluster.
-    """
-    return max(settings.min_partitions, -(-rows // settings.rows_per_partition))
-
-
-def fit_forest(train: DataFrame, key: str, settings: ForestSettings = DEFAULT_FOREST,
-               partitions: int | None = None) -> RandomForestRegressionModel:
+def fit_forest(train: DataFrame, key: str, settings: ForestSettings = DEFAULT_FOREST) -> RandomForestRegressionModel:
     """Train the forest on (key, label, features) rows.
 
     Bootstrap samples are drawn per partition, so the rows are first put in
     a fixed layout (hash of the key, sorted by key) to make a refit on the
-    same rows give the same forest.  The layout is persisted for the many
-    passes the tree growth makes.
+    same rows give the same forest.  ``settings.partitions`` is part of the
+    model for that reason; raise it with the training data, so that each
+    partition fits in memory.  The layout is persisted for the many passes
+    the tree growth makes.
     """
-    n = partitions or fit_partitions(train.count(), settings)
-    laid_out = (train.repartition(n, key).sortWithinPartitions(key)
+    laid_out = (train.repartition(settings.partitions, key).sortWithinPartitions(key)
                      .select("label", "features").persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return forest_estimator(settings).fit(laid_out)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tarmac.columns import CATEGORICAL_COLUMNS, CLEAN_COLUMNS, SCALED_COLUMNS, index_name
 from tarmac.operators import features as feat
 from tarmac.operators.evaluation import regression_metrics
-from tarmac.operators.lookup import bounded_lookup
+from tarmac.operators.lookup import landed_lookup
 from tarmac.operators.model import (
     DEFAULT_FOREST,
     ForestSettings,
@@ -35,22 +35,25 @@ from tarmac.operators.model import (
     tree_summary,
 )
 from tarmac.operators.cleaning import CLEAN_FLIGHTS_SQL as _CLEAN_SQL
+from tarmac.operators.cleaning import clean_flights
 from tarmac.operators.records import CURRENT_RECORDS_SQL as _CURRENT_SQL
 from tarmac.operators.records import latest_records
 from tarmac.operators.splitting import split_sql
 from tarmac.plans.sqltext import with_ctes
-from tarmac.operators.splitting import TEST, TRAIN, with_split
+from tarmac.operators.splitting import DEFAULT_SEED, DEFAULT_TRAIN_WEIGHT, TEST, TRAIN, with_split
 from tarmac.functions.parsing import hhmm_hour, parse_int
 from tarmac.plans.flights import clean_frame
-from tarmac.session import output_path
+from tarmac.session import Stages, output_path, version_path
+from tarmac.sources.csv_files import csv_scan
 from tarmac.sources.tables import read_departures, read_ontime
 
 KEY = "flight_id"
 MODEL_FOLDER = "delay_model"
+_VERSION_SCHEMA = "path string, rows_path string, fingerprint string"
 
 
 def _land(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -66,12 +69,12 @@ def landed_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     they read the landed table instead of reducing the delivered versions
     again each time.
     """
-    return _land(split_rows(spark, data_dir), output_path(spark, data_dir, "split_rows"))
+    return _land(split_rows(spark, data_dir), version_path(spark, data_dir, "split_rows"))
 
 
 def fitted_on_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.FeatureState]:
     """The clean flights, landed as ``feature_fit_rows``, and feature state fitted on all of them."""
-    clean = _land(clean_frame(spark, data_dir), output_path(spark, data_dir, "feature_fit_rows"))
+    clean = _land(clean_frame(spark, data_dir), version_path(spark, data_dir, "feature_fit_rows"))
     return clean, feat.fit_feature_state(clean)
 
 
@@ -86,8 +89,8 @@ def flight_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_group_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean flight paired with the mean delay of its scheduled hour."""
-    clean = clean_frame(spark, data_dir)
-    means = bounded_lookup(feat.fit_hour_means(clean))
+    clean = Stages(spark, "clean").land(clean_frame(spark, data_dir))
+    means = landed_lookup(feat.fit_hour_means(clean))
     return clean.join(means, "CRSDepTime", "inner").select(KEY, "CRSDepTime", "ArrDelay", feat.MEAN)
 
 
@@ -166,12 +169,9 @@ class DelayModel:
         self.forest = forest
         self.state = state
 
-    def save(self, path: str, fingerprint: str) -> None:
-        self.forest.write().overwrite().save(f"{path}/forest")
+    def save(self, path: str) -> None:
+        self.forest.write().save(f"{path}/forest")
         self.state.save(f"{path}/state")
-        spark = self.state.hour_means.sparkSession
-        spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1) \
-             .write.mode("overwrite").json(f"{path}/fingerprint")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "DelayModel":
@@ -182,36 +182,49 @@ class DelayModel:
         return feat.build_vectors(rows, self.state, key, keep=keep)
 
 
-def _stored_fingerprint(spark: SparkSession, path: str) -> str | None:
+def _keep_model(spark: SparkSession, data_dir: str, model: DelayModel, rows_path: str, fingerprint: str) -> None:
+    """Save a new version of the model, then name it as the current one.
+
+    The list of versions only grows, by one file per finished save, so a fit
+    that fails midway leaves the model before it in use.
+    """
+    path = version_path(spark, data_dir, MODEL_FOLDER)
+    model.save(path)
+    spark.createDataFrame([(path, rows_path, fingerprint)], _VERSION_SCHEMA).coalesce(1) \
+         .write.mode("append").json(output_path(spark, data_dir, f"{MODEL_FOLDER}_versions"))
+
+
+def _kept_model(spark: SparkSession, data_dir: str, fingerprint: str) -> tuple[str, str] | None:
+    """Folders of the newest kept model with this fingerprint and of the rows it was fitted on."""
     try:
-        row = spark.read.json(f"{path}/fingerprint").first()
-    except AnalysisException:
+        versions = spark.read.schema(_VERSION_SCHEMA).json(output_path(spark, data_dir, f"{MODEL_FOLDER}_versions"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row is None else row["fingerprint"]
+    row = versions.where(F.col("fingerprint") == fingerprint).orderBy(F.desc("path")).first()
+    return row and (row["path"], row["rows_path"])
 
 
 def fit_delay_model(spark: SparkSession, data_dir: str,
                     settings: ForestSettings = DEFAULT_FOREST) -> tuple[DelayModel, DataFrame]:
     """Fit state on training rows and train the forest; returns the model and landed rows."""
-    rows = _land(split_rows(spark, data_dir), output_path(spark, data_dir, "delay_model_rows"))
+    rows_path = version_path(spark, data_dir, "delay_model_rows")
+    rows = _land(split_rows(spark, data_dir), rows_path)
     state = _train_state(rows)
     model = DelayModel(None, state)
     train = model.vectors(rows.where(F.col("split") == TRAIN))
     model.forest = fit_forest(train, KEY, settings)
-    model.save(output_path(spark, data_dir, MODEL_FOLDER), _fingerprint(spark, data_dir, settings))
+    _keep_model(spark, data_dir, model, rows_path, _fingerprint(spark, data_dir, settings))
     return model, rows
 
 
 def load_or_fit_delay_model(spark: SparkSession, data_dir: str,
                             settings: ForestSettings = DEFAULT_FOREST) -> tuple[DelayModel, DataFrame]:
     """The stored model when it was fitted on this input with these settings, else a new fit."""
-    path = output_path(spark, data_dir, MODEL_FOLDER)
-    rows_path = output_path(spark, data_dir, "delay_model_rows")
-    if _stored_fingerprint(spark, path) == _fingerprint(spark, data_dir, settings):
-        try:
-            return DelayModel.load(spark, path), spark.read.parquet(rows_path)
-        except AnalysisException:
-            pass
+    kept = _kept_model(spark, data_dir, _fingerprint(spark, data_dir, settings))
+    if kept:
+        return DelayModel.load(spark, kept[0]), spark.read.parquet(kept[1])
     return fit_delay_model(spark, data_dir, settings)
 
 
@@ -224,7 +237,7 @@ def _holdout_predictions(model: DelayModel, rows: DataFrame) -> DataFrame:
 def delay_model_job(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Clean, split, fit features on training rows, train, predict the hold-out, report metrics."""
     model, rows = fit_delay_model(spark, data_dir, settings)
-    preds = _land(_holdout_predictions(model, rows), output_path(spark, data_dir, "delay_predictions"))
+    preds = _land(_holdout_predictions(model, rows), version_path(spark, data_dir, "delay_predictions"))
     return regression_metrics(preds)
 
 
@@ -268,11 +281,36 @@ def reference_fit_metrics(spark: SparkSession, clean: DataFrame, key: str, predi
 def delay_model_reference_fit_job(spark: SparkSession, data_dir: str,
                                   settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The delay job with feature state fitted on all clean rows before the split."""
-    clean = _land(clean_frame(spark, data_dir), output_path(spark, data_dir, "reference_fit_rows"))
-    return reference_fit_metrics(spark, clean, KEY, output_path(spark, data_dir, "reference_fit_predictions"),
+    clean = _land(clean_frame(spark, data_dir), version_path(spark, data_dir, "reference_fit_rows"))
+    return reference_fit_metrics(spark, clean, KEY, version_path(spark, data_dir, "reference_fit_predictions"),
                                  settings)
 
 
+def csv_delay_model_job(spark: SparkSession, csv_path: str, train_weight: float = DEFAULT_TRAIN_WEIGHT,
+                        seed: int = DEFAULT_SEED, label: str = "ArrDelay",
+                        settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Train and test the delay forest from CSV files with a header.
+
+    The files name ``flight_id`` and the source columns.  ``train_weight`` is
+    the share of flights to train on, ``seed`` draws the split, ``label`` is
+    the typed column to predict.  All feature state is fitted on training
+    rows.  Keeps the forest with its state and the hold-out predictions
+    (flight_id, label, prediction); returns one row with the rows of each
+    side and the error metrics.
+    """
+    records = csv_scan(spark, csv_path).withColumn(KEY, F.col(KEY).cast("long"))
+    rows = _land(with_split(clean_flights(records, key=KEY), KEY, seed, train_weight),
+                 version_path(spark, csv_path, "csv_model_rows"))
+    train, test = rows.where(F.col("split") == TRAIN), rows.where(F.col("split") == TEST)
+    state = feat.fit_feature_state(train, handle_invalid="keep", label=label)
+    forest = fit_forest(feat.build_vectors(train, state, KEY, label=label), KEY, settings)
+    DelayModel(forest, state).save(version_path(spark, csv_path, "csv_model"))
+    preds = _land(predict(forest, feat.build_vectors(test, state, KEY, label=label), KEY),
+                  version_path(spark, csv_path, "csv_predictions"))
+    sides = rows.agg(F.count_if(F.col("split") == TRAIN).alias("train_rows"), F.count_if(F.col("split") == TEST).alias("test_rows"))
+    return sides.join(regression_metrics(preds).select("mse", "rmse", "r2"), how="cross")
+
+
 # ------------------------------------------------------------ scoring
 
 _DEPARTURE_INTS = (("Month", "Month"), ("DayofMonth", "DayOfMonth"), ("DayOfWeek", "DayOfWeek"),
@@ -302,7 +340,7 @@ def score_departures_job(spark: SparkSession, data_dir: str, settings: ForestSet
     """Predict the arrival delay of each departed flight and land the scores."""
     model, _ = load_or_fit_delay_model(spark, data_dir, settings)
     scores = score_frame(model, read_departures(spark, data_dir))
-    return _land(scores, output_path(spark, data_dir, "departure_scores"))
+    return _land(scores, version_path(spark, data_dir, "departure_scores"))
 
 
 

@@ -16,7 +16,7 @@ from tarmac.columns import SOURCE_COLUMNS
 from tarmac.operators.cleaning import clean_flights
 from tarmac.plans.delay_model import reference_fit_metrics
 from tarmac.operators.model import DEFAULT_FOREST, ForestSettings
-from tarmac.session import output_path
+from tarmac.session import version_path
 from tarmac.sources.feed import REASON_RECORD, bound_field, classify_lines, file_headers, header_check, ingest_feed
 from tarmac.sources.tables import read_feed_lines
 
@@ -24,7 +24,7 @@ KEY = "line_id"
 
 
 def _land(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -40,7 +40,7 @@ def land_parsed_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame
     is_record = F.col("reason") == F.lit(REASON_RECORD)
     fields = [F.when(is_record, bound_field(c)).alias(c) for c in SOURCE_COLUMNS]
     out = classified.select("line_id", "file_name", "line_no", *fields, "reason")
-    out.write.mode("overwrite").partitionBy("reason").parquet(path)
+    out.write.partitionBy("reason").parquet(path)
     # The schema is given so that a feed with no lines reads back as empty tables.
     parsed = lines.sparkSession.read.schema(out.schema).parquet(path)
     records = parsed.where(F.col("reason") == F.lit(REASON_RECORD)).drop("reason")
@@ -55,7 +55,7 @@ def ingest_feed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The lines set aside (headers, comments, empty lines, wrong field counts,
     files with incomplete headers) stay in the same table under their reason.
     """
-    records, _ = land_parsed_lines(read_feed_lines(spark, data_dir), output_path(spark, data_dir, "feed_parsed"))
+    records, _ = land_parsed_lines(read_feed_lines(spark, data_dir), version_path(spark, data_dir, "feed_parsed"))
     return records
 
 
@@ -73,5 +73,5 @@ def clean_feed_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_metrics_job(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Feed lines to records, cleaning, features on all rows, forest and hold-out metrics."""
     records = ingest_feed_files_job(spark, data_dir)
-    clean = _land(clean_flights(records, key=KEY), output_path(spark, data_dir, "feed_clean"))
-    return reference_fit_metrics(spark, clean, KEY, output_path(spark, data_dir, "feed_predictions"), settings)
+    clean = _land(clean_flights(records, key=KEY), version_path(spark, data_dir, "feed_clean"))
+    return reference_fit_metrics(spark, clean, KEY, version_path(spark, data_dir, "feed_predictions"), settings)

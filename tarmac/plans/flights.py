@@ -15,7 +15,7 @@ from tarmac.operators import cleaning, disruptions, profiling, quality
 from tarmac.operators.evaluation import regression_metrics, regression_metrics_sql
 from tarmac.operators.records import CURRENT_RECORDS_SQL, latest_records
 from tarmac.plans.sqltext import with_ctes
-from tarmac.session import output_path
+from tarmac.session import version_path
 from tarmac.sources.tables import read_ontime
 
 _ALL = ["flight_id", "received_at", *SOURCE_COLUMNS]
@@ -86,8 +86,8 @@ def clean_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffle that picks the current versions, so its files are clustered by
     flight_id hash with no extra exchange.
     """
-    path = output_path(spark, data_dir, "clean_flights")
-    clean_frame(spark, data_dir).write.mode("overwrite").parquet(path)
+    path = version_path(spark, data_dir, "clean_flights")
+    clean_frame(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -98,8 +98,8 @@ def cleaning_drop_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every removed current record with its first failed rule as ``quarantine``."""
-    path = output_path(spark, data_dir, "quarantine")
-    cleaning.quarantine_records(current_records(spark, data_dir)).write.mode("overwrite").parquet(path)
+    path = version_path(spark, data_dir, "quarantine")
+    cleaning.quarantine_records(current_records(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

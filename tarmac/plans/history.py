@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import history as hist
+from tarmac.operators.quality import tail_class
 from tarmac.operators.records import CURRENT_RECORDS_SQL
 from tarmac.plans.flights import current_records
 from tarmac.plans.sqltext import with_ctes
-from tarmac.session import output_path
+from tarmac.session import Stages, new_path, version_path
 
 # The reference settings of the spot queries over the history.
 DEFAULT_TOPK = 10
@@ -31,24 +32,25 @@ def history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_aircraft(history: DataFrame) -> Column:
-    """Scalar subquery: the tail number with the most history rows (ties: smallest text).
+    """Scalar subquery: the well-formed tail number with the most history rows (ties: smallest text).
 
     Used when a job is asked for "one aircraft" without naming it.
+    Placeholders and garbage name no single aircraft and are left out.
     """
-    top = (history.groupBy(hist.TAIL).agg(F.count(F.lit(1)).alias("_n"))
+    top = (history.where(tail_class(hist.TAIL) == "ok").groupBy(hist.TAIL).agg(F.count(F.lit(1)).alias("_n"))
                   .orderBy(F.desc("_n"), F.asc(hist.TAIL)).limit(1).select(hist.TAIL))
     return top.scalar()
 
 
 def _sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
-    stage = output_path(spark, data_dir, "history_sequence_stage")
+    stage = new_path(spark, "history_sequence")
     return hist.sequenced_history(history_frame(spark, data_dir), stage)
 
 
 def aircraft_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the per-aircraft history as the ``aircraft_history`` table."""
-    path = output_path(spark, data_dir, "aircraft_history")
-    history_frame(spark, data_dir).write.mode("overwrite").parquet(path)
+    path = version_path(spark, data_dir, "aircraft_history")
+    history_frame(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -117,7 +119,7 @@ def value_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def left_join_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history flight with the probability of its own delay value."""
-    return hist.left_join_probability(history_frame(spark, data_dir))
+    return hist.left_join_probability(Stages(spark, "history").land(history_frame(spark, data_dir)))
 
 
 def share_of_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ def delay_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    stage = output_path(spark, data_dir, "turnaround_sequence_stage")
+    stage = new_path(spark, "turnaround_sequence")
     return hist.turnaround_history(history_frame(spark, data_dir), stage)
 
 
@@ -191,7 +193,11 @@ WINDOW w AS (PARTITION BY TailNum ORDER BY Year, Month, DayOfMonth, DepTime, fli
 """
 
 # DuckDB: the busiest aircraft, most rows first and ties by text.
-BUSIEST_SQL = "SELECT TailNum FROM history GROUP BY TailNum ORDER BY count(*) DESC, TailNum LIMIT 1"
+BUSIEST_SQL = """
+SELECT TailNum FROM history
+WHERE trim(TailNum) <> '' AND TailNum <> 'NA' AND length(TailNum) <= 8 AND NOT regexp_matches(TailNum, '[a-z]')
+  AND NOT regexp_matches(trim(TailNum), '^0+$') AND trim(TailNum) NOT IN ('UNKNOW', 'UNKNOWN')
+GROUP BY TailNum ORDER BY count(*) DESC, TailNum LIMIT 1"""
 
 _H = [("current", CURRENT_RECORDS_SQL), ("history", HISTORY_SQL)]
 _S = _H + [("seq", SEQUENCED_HISTORY_SQL)]
@@ -246,7 +252,7 @@ FROM history GROUP BY ArrDelay""")
 
 # DuckDB: history flights with the gap since the aircraft's previous departure.
 _TURNAROUND_SQL = """
-SELECT flight_id, TailNum, CAST(dep_min - lag(dep_min) OVER w AS INTEGER) AS gap_minutes,
+SELECT flight_id, TailNum, CAST(dep_min - lag(dep_min) OVER w AS BIGINT) AS gap_minutes,
        lag(ArrDelay) OVER w AS previous_ArrDelay, ArrDelay
 FROM (SELECT *,
              CASE WHEN Year BETWEEN 1 AND 9999 AND DepTime BETWEEN 0 AND 2400 AND DepTime % 100 < 60

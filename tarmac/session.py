@@ -9,6 +9,7 @@ overwrites what another one still reads.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 import re
@@ -53,6 +54,17 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{shared_root(spark)}/{PACKAGE_FOLDER}/{dataset_tag(data_dir)}/{name}"
 
 
+def version_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new version folder of the kept table ``name``.
+
+    Folder names begin with the time in UTC, so the greatest name that holds
+    a ``_SUCCESS`` file is the newest complete version.  Earlier versions stay
+    readable for whoever still holds them.
+    """
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{output_path(spark, data_dir, name)}/{now}-{uuid.uuid4().hex[:8]}"
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A folder that no other call uses, for a table or model called ``name``."""
     return f"{shared_root(spark)}/{PACKAGE_FOLDER}/runs/{name}-{uuid.uuid4().hex[:16]}"

@@ -16,9 +16,7 @@ names its own column order in its first line (the line with the smallest
 
 Everything is built-in column expressions plus one aggregation per file and
 one join of lines to their file's header.  The header table has one row per
-file and is broadcast when a size check bounds it; beyond that bound the
-join is a shuffle join in which adaptive execution splits a very large
-file like any other hot key.
+file and is landed first, so the planner knows its size and chooses the join.
 """
 
 from __future__ import annotations
@@ -27,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.columns import SOURCE_COLUMNS
-from tarmac.operators.lookup import bounded_lookup
+from tarmac.operators.lookup import landed_lookup
 
-# Commas that have an even number of double quotes after them lie outside quotes.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is being split; no text holds this code point.
+_FIELD_MARK = "\uFFFF"
 _BOM = "﻿"
 
 REASON_HEADER = "header"
@@ -42,19 +40,25 @@ REASON_FIELD_COUNT = "field_count"
 REASON_RECORD = "record"
 
 
-def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+def strip_line_end(c: Column) -> Column:
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def header_names(line: Column) -> Column:
     """The cleaned-up list of names of a header line."""
-    text = _strip_cr(F.regexp_replace(line, f"^{_BOM}", ""))
+    text = strip_line_end(F.regexp_replace(line, f"^{_BOM}", ""))
     return F.transform(F.split(text, ",", -1), lambda n: F.trim(n))
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a data line: commas outside quotes, quotes removed, empty as NULL."""
-    raw = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
+    """Fields of a data line: commas outside quotes, quotes removed, empty as NULL.
+
+    Quotes count from the left: cut at quotes, every second piece lies
+    outside them, and only its commas separate fields.
+    """
+    pieces = F.transform(F.split(text, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit(_FIELD_MARK))).otherwise(piece))
+    raw = F.split(F.array_join(pieces, '"'), _FIELD_MARK, -1)
 
     def unquote(f: Column) -> Column:
         quoted = f.rlike(r'(?s)^".*"$') & (F.length(f) >= 2)
@@ -90,8 +94,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line with its file's header, its fields and the reason it is or is not a record."""
-    text = _strip_cr(F.col("line"))
-    joined = lines.join(bounded_lookup(headers), "file_name", "inner")
+    text = strip_line_end(F.col("line"))
+    joined = lines.join(landed_lookup(headers), "file_name", "inner")
     fields = split_fields(text)
     reason = (F.when(F.col("line_no") == F.col("header_no"), F.lit(REASON_HEADER))
                .when(F.size("missing") > 0, F.lit(REASON_BAD_HEADER))

@@ -1,9 +1,10 @@
 """Feed-line parsing against an independent line-by-line parser."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tarmac.columns import SOURCE_COLUMNS
-from tarmac.sources.feed import header_check, ingest_feed
+from tarmac.sources.feed import header_check, ingest_feed, split_fields, strip_line_end
 
 
 def _names(line):
@@ -112,3 +113,16 @@ def test_landed_in_one_pass_equals_parse(spark, odd_dir):
     assert rows_of(rejected) == rows_of(want_rejected)
     empty_records, empty_rejected = land_parsed_lines(lines.limit(0), f"{folder}/empty")
     assert empty_records.count() == 0 and empty_rejected.count() == 0
+
+
+def test_fields_split_at_commas_outside_quotes(spark):
+    # Made-up lines: many quoted fields, a stray quote in the last field, doubled quotes.
+    lines = {",".join(['"a,b"'] * 10_000): ["a,b"] * 10_000, 'x,y,z"': ["x", "y", 'z"'],
+             '"say ""hi"", you",,""': ['say "hi", you', None, None]}
+    rows = spark.createDataFrame([(k,) for k in lines], "line string").select("line", split_fields(F.col("line")).alias("f"))
+    assert {r.line: r.f for r in rows.collect()} == lines
+
+
+def test_one_carriage_return_is_removed(spark):
+    rows = spark.createDataFrame([("a\r\r",), ("a\r",), ("a",)], "line string")
+    assert [r[0] for r in rows.select(strip_line_end(F.col("line"))).collect()] == ["a\r", "a", "a"]

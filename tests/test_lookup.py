@@ -1,6 +1,6 @@
-"""The size-checked broadcast of small lookup tables."""
+"""Small lookup tables that the planner can size."""
 
-from tarmac.operators.lookup import bounded_lookup
+from tarmac.operators.lookup import landed_lookup
 from tests.conftest import rows_of
 
 
@@ -11,18 +11,17 @@ def _plan(df) -> str:
 def test_small_table_is_broadcast_with_the_same_rows(spark):
     big = spark.range(1000).selectExpr("id", "CAST(id % 24 AS INT) AS hour")
     means = big.groupBy("hour").agg({"id": "avg"})
-    small = bounded_lookup(means, max_rows=24)
+    small = landed_lookup(means)
     assert rows_of(small) == rows_of(means)
     joined = big.join(small, "hour", "left")
     assert "BroadcastHashJoin" in _plan(joined)
     assert joined.count() == 1000
 
 
-def test_table_over_the_bound_is_left_to_the_planner(spark):
-    means = spark.range(100).selectExpr("CAST(id AS INT) AS hour", "id * 1.5 AS mean")
-    assert bounded_lookup(means, max_rows=99) is means
+def test_large_table_is_not_broadcast(spark):
+    keys = spark.range(2_000_000).selectExpr("id", "xxhash64(id) AS value")
+    assert "SortMergeJoin" in _plan(spark.range(10**8).join(landed_lookup(keys), "id"))
 
 
 def test_empty_table(spark):
-    empty = spark.range(0).selectExpr("CAST(id AS INT) AS hour")
-    assert bounded_lookup(empty).count() == 0
+    assert landed_lookup(spark.range(0).selectExpr("CAST(id AS INT) AS hour")).count() == 0
