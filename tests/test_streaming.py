@@ -54,3 +54,18 @@ def test_stream_scores_equal_batch_scores(spark, arrivals):
     streamed = rows_of(stream.stream_score_departures_job(spark, arrivals, max_files=1))
     batch = rows_of(delay_model.score_departures_job(spark, arrivals))
     assert streamed == batch and len(batch) > 0
+
+
+def test_feed_header_may_arrive_last_and_have_any_number(spark, odd_dir):
+    """Files numbered from 0, delivered backwards: each batch brings a line that precedes the header so far."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = pq.read_table(f"{odd_dir}/feed_lines.parquet").to_pandas()
+    lines["line_no"] -= 1
+    lines = lines.sort_values("line_no", ascending=False).reset_index(drop=True)
+    os.makedirs(f"{folder}/feed_lines.parquet")
+    step = -(-len(lines) // 3)
+    for i in range(3):
+        lines[i * step:(i + 1) * step].to_parquet(f"{folder}/feed_lines.parquet/part-{i}.parquet", index=False)
+    expected = rows_of(feed.ingest_feed_files_job(spark, folder))
+    assert len(expected) > 0
+    assert rows_of(stream.stream_ingest_feed_job(spark, folder, max_files=1)) == expected
