@@ -70,6 +70,13 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{PACKAGE_FOLDER}/runs/{name}-{uuid.uuid4().hex[:16]}"
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` that Spark has written completely."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getParent().getName() for status in found or []]
+
+
 class Stages:
     """Tables that one call writes to the shared folder and reads back.
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarmac.plans import delay_model, feed, flights, history
+from tarmac.streaming import changelog
 from tarmac.streaming import jobs as stream
 from tests.conftest import rows_of
 
@@ -21,8 +22,18 @@ def _split_copy(src: str, dst: str, parts: int, seed: int) -> None:
         pq.write_table(shuffled.slice(i * step, step), os.path.join(dst, f"part-{i:04d}.parquet"))
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    """Four batches pass two snapshots."""
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
+
+
 @pytest.fixture(scope="module")
 def arrivals(odd_dir):
+    return _arrivals(odd_dir)
+
+
+def _arrivals(odd_dir):
     """A data folder whose tables arrive as several shuffled files."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, name in enumerate(("ontime_raw", "departures", "feed_lines")):
@@ -50,6 +61,44 @@ def test_stream_equals_batch_and_resumes(spark, arrivals, stream_name, batch_job
     assert again == expected
 
 
+@pytest.mark.parametrize("stream_name,batch_job", [CASES[2], CASES[4]], ids=["hourly_mean", "previous_delay"])
+def test_stream_resumes_after_a_stop_during_a_snapshot(spark, odd_dir, monkeypatch, stream_name, batch_job):
+    """The second batch has logged some of its rows and a snapshot when its last table fails."""
+    folder = _arrivals(odd_dir)
+    run = getattr(stream, stream_name)
+    write = changelog.KeyedTable.write
+
+    def failing(table, df, batch_id):
+        write(table, df, batch_id)
+        if batch_id == 1 and table.path.endswith(("totals", "results")):
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(changelog.KeyedTable, "write", failing)
+        with pytest.raises(Exception, match="stopped"):
+            run(spark, folder, max_files=1)
+    assert rows_of(run(spark, folder, max_files=1)) == rows_of(batch_job(spark, folder))
+
+
+def test_keyed_table_reads_complete_snapshots_and_later_batches(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(values, "k int, v int, x string")
+
+    table = changelog.KeyedTable(str(tmp_path / "t"), rows().schema, "k", "v")
+    table.write(rows((1, 5, "a"), (2, 1, "b")), 0)
+    table.write(rows((1, 4, "older"), (3, 1, "c")), 1)
+    table.write(rows((2, 2, "newer")), 2)
+    expected = [(1, 5, "a"), (2, 2, "newer"), (3, 1, "c")]
+    assert rows_of(table.current(spark).drop(changelog.BATCH)) == expected
+    assert rows_of(table.current(spark, before=1).select("x")) == [("a",), ("b",)]
+    assert rows_of(table.current(spark, keys=rows((3, 0, "")).select("k")).select("x")) == [("c",)]
+    assert rows_of(table.current_in(spark.createDataFrame([("b",), ("c",)], "x string")).select("k")) == [(3,)]
+    table.write(rows((4, 1, "d")), 3)
+    assert os.path.exists(tmp_path / "t/snapshots/3/_SUCCESS")
+    os.remove(tmp_path / "t/snapshots/3/_SUCCESS")  # as if the write had stopped before its end
+    assert rows_of(table.current(spark).drop(changelog.BATCH)) == [*expected, (4, 1, "d")]
+
+
 def test_stream_scores_equal_batch_scores(spark, arrivals):
     streamed = rows_of(stream.stream_score_departures_job(spark, arrivals, max_files=1))
     batch = rows_of(delay_model.score_departures_job(spark, arrivals))
