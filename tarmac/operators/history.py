@@ -10,7 +10,7 @@ operators therefore go through :mod:`tarmac.operators.sequence`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.columns import HISTORY_TIME_ORDER
@@ -21,6 +21,7 @@ from tarmac.operators.sequence import sequence_within_groups
 TAIL = "TailNum"
 DELAY = "ArrDelay"
 KEY = "flight_id"
+KEY_RANGES = 1 << 16  # ranges in which count_distinct_limited counts keys
 
 _HISTORY_FIELDS = (
     ("Year", "Year"), ("Month", "Month"), ("DayofMonth", "DayOfMonth"),
@@ -108,10 +109,19 @@ def limit_rows(history: DataFrame, n: int = 1, key: str = KEY) -> DataFrame:
 
 
 def count_distinct_limited(history: DataFrame, n: int = 100_000, key: str = KEY) -> DataFrame:
-    """Distinct aircraft among the n history rows with the smallest key."""
-    if n < 0:
-        raise ValueError("n must not be negative")
-    first = history.select(key, TAIL).orderBy(key).limit(n)
+    """Distinct aircraft among the first ``n`` history rows in ``key`` order.
+
+    A sort with a limit sends up to ``n`` rows of every task to one task.  Rows
+    are therefore counted per range of keys first, and only the ranges up to
+    the one that holds the n-th row are sorted.  Reads ``history`` several
+    times, so it should be a landed table.
+    """
+    bounds = history.agg(F.min(key).alias("low"), (F.max(key) + 1).alias("high"))
+    place = F.width_bucket(F.col(key), bounds.select("low").scalar(), bounds.select("high").scalar(), F.lit(KEY_RANGES))
+    ranges = history.groupBy(F.coalesce(place, F.lit(-1)).alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")
+    last = ranges.withColumn("_before", before).where(F.col("_before") < n).agg(F.max("_range")).scalar()
+    first = history.where(F.coalesce(place, F.lit(-1)) <= last).select(key, TAIL).orderBy(key).limit(n)
     return first.agg(F.count_distinct(TAIL).alias("aircraft"))
 
 

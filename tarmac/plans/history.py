@@ -94,7 +94,8 @@ def limit_rows_job(spark: SparkSession, data_dir: str, n: int = DEFAULT_LIMIT) -
 
 def count_distinct_limited_job(spark: SparkSession, data_dir: str, n: int = DEFAULT_DISTINCT_LIMIT) -> DataFrame:
     """Distinct aircraft among the first n history rows in flight_id order."""
-    return hist.count_distinct_limited(history_frame(spark, data_dir), n)
+    history = Stages(spark, "history").land(history_frame(spark, data_dir).select(hist.KEY, hist.TAIL))
+    return hist.count_distinct_limited(history, n)
 
 
 def approx_distinct_aircraft_job(spark: SparkSession, data_dir: str) -> DataFrame:

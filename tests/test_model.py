@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.evaluation import regression_metrics
-from tarmac.operators.model import fit_forest, predict
+from tarmac.operators.model import ForestSettings, fit_forest, predict
 from tarmac.plans import delay_model as dm
+from tarmac.plans import feed
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,28 @@ def test_prediction_series_numbers_from_zero(spark, data_dir, fitted):
     assert [r.row_number for r in series] == list(range(7))
     with pytest.raises(ValueError):
         dm.prediction_series_job(spark, data_dir, n=-1)
+
+
+def test_preview_and_metrics_follow_the_predictions(spark, data_dir, fitted):
+    preds = sorted((r.flight_id, r.label, r.prediction) for r in dm.forest_predict_job(spark, data_dir).collect())
+    preview = dm.prediction_preview_job(spark, data_dir)
+    assert preview.columns == ["flight_id", "label", "prediction"]
+    assert sorted(map(tuple, preview.collect())) == preds[:50]
+    metrics = dm.regression_metrics_job(spark, data_dir).first()
+    assert metrics.mse == pytest.approx(sum((y - p) ** 2 for _, y, p in preds) / len(preds))
+
+
+SMALL_FOREST = ForestSettings(num_trees=8, max_depth=5)
+
+
+def test_fit_reports_every_tree(spark, odd_dir):
+    trees = dm.forest_fit_job(spark, odd_dir, SMALL_FOREST).orderBy("tree").collect()
+    assert len(trees) == 8 and all(t.depth <= 5 and t.nodes % 2 == 1 for t in trees)
+
+
+@pytest.mark.parametrize("job", [dm.delay_model_job, dm.delay_model_reference_fit_job, feed.feed_to_metrics_job])
+def test_model_jobs_explain_delays(spark, data_dir, job):
+    metrics = job(spark, data_dir, SMALL_FOREST).first()
+    assert metrics.rmse == pytest.approx(metrics.mse ** 0.5)
+    assert 0 < metrics.r2 < 1
+    assert metrics.explained_variance > 0  # in squared minutes, not a share
