@@ -8,6 +8,8 @@ from html.parser import HTMLParser
 
 # Elements whose text is never shown as part of the page.
 UNSEEN = frozenset("script style template head title noscript svg math iframe object audio video canvas".split())
+# Elements that leave an open head open; any other one begins the body.
+HEAD_PARTS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Elements that run along with the text around them.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rb rp rt s samp
     small span strike strong sub sup time tt u var""".split())
@@ -54,13 +56,20 @@ class PageTree(HTMLParser):
         self.feed(html or "")
         self.close()
 
+    def _end_head(self) -> None:
+        """End a head whose end tag was left out."""
+        while self._unseen and self._unseen[-1] == "head":
+            self._unseen.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self._end_head()
         if tag in UNSEEN:
             self._unseen.append(tag)
         elif tag == "br":
             self.handle_data(" ")
         elif tag == "a":
-            self._links += 1
+            self._links += not self._unseen
         elif tag not in INLINE and not self._unseen:
             self._block = None
             if tag in VOID:
@@ -75,6 +84,8 @@ class PageTree(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in UNSEEN:
             self.handle_starttag(tag, attrs)
+        elif tag not in HEAD_PARTS:
+            self._end_head()
 
     def _end_implied(self, tag: str) -> None:
         if self.nodes[self._open[-1]].tag == "p":
@@ -101,6 +112,8 @@ class PageTree(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self._unseen:
             return
         if self._block is None:
