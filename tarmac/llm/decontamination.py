@@ -25,11 +25,14 @@ from tarmac.llm.words import hash_words, mix, text_slices, words_of
 # 1: the word must agree; 0: it may differ.
 MASKS = ("11111", "1101011", "11001101", "1010010101")
 BLOCK_WORDS = 500_000
-# An overlap counts when it holds this many equal words, or this share of a shorter item ...
+# An overlap with an item of LONG_ITEM words or more counts when it holds this many equal words, or this share of the item ...
+LONG_ITEM = 15
 MIN_WORDS = 10
 MIN_SHARE = 0.6
 # ... and each changed word is made up for by this many equal ones.
 CHANGE_COST = 2
+# Of a shorter item, a document must hold all words but one in this many.
+WORDS_PER_CHANGE = 8
 # Items with fewer words are common phrases rather than evidence.
 SHORTEST_ITEM = 8
 _FILTER_BITS = 20
@@ -59,6 +62,19 @@ def best_overlap(equal: np.ndarray) -> tuple[int, int, int]:
     return start, end - start, int(equal[start:end].sum())
 
 
+def whole_overlap(equal: np.ndarray) -> tuple[int, int, int]:
+    """Start, length and equal words of the stretch from the first equal word to the last."""
+    at = np.flatnonzero(equal)
+    return (int(at[0]), int(at[-1] - at[0]) + 1, len(at)) if len(at) else (0, 0, 0)
+
+
+def least_equal(n_words: int) -> float:
+    """Equal words that make an overlap with an item of ``n_words`` words evidence."""
+    if n_words < LONG_ITEM:
+        return n_words - n_words // WORDS_PER_CHANGE
+    return min(MIN_WORDS, MIN_SHARE * n_words)
+
+
 class BenchmarkBlock:
     """Items of a benchmark with the sorted seed hashes of all their windows."""
 
@@ -97,8 +113,9 @@ class BenchmarkBlock:
         for owner, offset in self.alignments(words):
             item_id, item = self.items[owner]
             a, b = max(0, -offset), min(len(item), len(words) - offset)
-            start, size, equal = best_overlap(item[a:b] == words[a + offset:b + offset])
-            if equal >= min(MIN_WORDS, MIN_SHARE * len(item)) and equal > best.get(item_id, (0, 0, 0, 0))[3]:
+            same = item[a:b] == words[a + offset:b + offset]
+            start, size, equal = best_overlap(same) if len(item) >= LONG_ITEM else whole_overlap(same)
+            if equal >= least_equal(len(item)) and equal > best.get(item_id, (0, 0, 0, 0))[3]:
                 best[item_id] = (a + start + offset, a + start, size, equal)
         return best
 

@@ -132,6 +132,16 @@ def test_benchmark_passages_with_changed_words_are_found(spark, docs):
     assert left.where("doc_id IS NULL").count() == 2
 
 
+def test_short_benchmark_items_need_nearly_all_their_words(spark):
+    question = "what is the capital of france and spain"
+    texts = ["we ask what is the capital of peru and what it costs", f"so {question} he said"]
+    texts += [" ".join("other" if k == at else w for k, w in enumerate(question.split())) for at in range(8)]
+    rows = [(i, t, "s") for i, t in enumerate(texts)]
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(table(spark, rows), benchmark).collect()
+    assert {r.doc_id: r.n_equal for r in found} == {1: 8} | {i: 7 for i in range(2, 10)}
+
+
 def brute_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
     """Share all words by weight; cap, and share again what the caps leave, until nothing is above."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
