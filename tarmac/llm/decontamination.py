@@ -31,10 +31,10 @@ MIN_WORDS = 10
 MIN_SHARE = 0.6
 # ... and each changed word is made up for by this many equal ones.
 CHANGE_COST = 2
-# Of a shorter item, a document must hold all words but one in this many.
+# Of a shorter item, a document must hold all words but one in this many; items with fewer words must agree whole.
 WORDS_PER_CHANGE = 8
 # Items with fewer words are common phrases rather than evidence.
-SHORTEST_ITEM = 8
+SHORTEST_ITEM = 5
 _FILTER_BITS = 20
 
 _OVERLAP_SCHEMA = "doc_id long, item_id long, doc_word long, item_word long, n_words long, n_equal long"

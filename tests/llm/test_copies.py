@@ -142,6 +142,15 @@ def test_short_benchmark_items_need_nearly_all_their_words(spark):
     assert {r.doc_id: r.n_equal for r in found} == {1: 8} | {i: 7 for i in range(2, 10)}
 
 
+def test_benchmark_items_of_few_words_are_found_word_for_word(spark):
+    questions = ["who wrote the first symphony", "who wrote the very first symphony", "who wrote the very first long symphony"]
+    texts = [f"quiz {q} answer" for q in questions] + [q.replace("first", "last") for q in questions]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    rows = [(i, t, "s") for i, t in enumerate(texts)]
+    found = decontamination.find_benchmark_passages(table(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.n_equal) for r in found} == {(0, 0, 5), (1, 1, 6), (2, 2, 7)}
+
+
 def brute_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
     """Share all words by weight; cap, and share again what the caps leave, until nothing is above."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
