@@ -55,9 +55,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model learned from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
-    scores = language_model.score_texts(docs, learn=~held_out(7, 2))
+    scores = language_model.score_texts(docs, learn=~held_out(7, 2), spell_new=True)
     return scores.withColumn("held_out", held_out(7, 2)).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", *language_model.SCORES)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
