@@ -39,20 +39,26 @@ def split_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def probe(index: DataFrame, questions: DataFrame,
-          answer: Callable[[object, object], pa.RecordBatch | None], schema: str) -> DataFrame:
+          answer: Callable[[object, object], pa.RecordBatch | None], schema: str,
+          merge: Callable[[list], object] = lambda parts: parts[-1]) -> DataFrame:
     """Answer packed ``questions`` from packed ``index`` shards.
 
     Both tables have the columns of ``PACKED_SCHEMA``.  A shard that gets more
     questions than others may have several copies; a question names the copy
     that serves it.  ``answer`` gets the arrays of a shard and of one question.
+    ``merge`` makes one index of a shard that comes in several rows.
     """
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, arrays = None, None
+        place, parts, arrays = None, [], None
         for batch in batches:
             for shard, copy, kind, payload in zip(*(batch.column(c).to_pylist() for c in ("shard", "copy", "kind", "payload"))):
                 if kind == 0:
-                    place, arrays = (shard, copy), pickle.loads(payload)
+                    if place != (shard, copy):
+                        place, parts, arrays = (shard, copy), [], None
+                    parts.append(pickle.loads(payload))
                 elif place == (shard, copy):
+                    if parts:
+                        arrays, parts = merge(parts), []
                     found = answer(arrays, pickle.loads(payload))
                     if found is not None and found.num_rows:
                         yield found
