@@ -10,8 +10,10 @@
    bins agree with a probability equal to the sets' similarity.
 3. ``BANDS`` bands of consecutive bins are the buckets in which similar texts
    meet.  At a similarity of 0.75 a pair misses all of them about five times
-   in a million.  Within a bucket each node is tied to the smallest one only,
-   and ties whose sketches differ clearly are cut, which leaves families.
+   in a million.  Within a bucket each node is tied to the smallest one, and
+   ties whose sketches differ clearly are cut, which leaves families.  A node
+   whose tie was cut is compared, by sketch, with all nodes of the bucket that
+   can still be near it, so no near copies part because an earlier text shares their bucket.
 4. Inside a family all pairs are compared on their full sets, in blocks of
    ``CHUNK`` x ``CHUNK`` nodes.  A block returns no more links than connect
    its nodes, so a family of n texts never turns into n * n rows.
@@ -41,7 +43,9 @@ SIMILARITY_PERCENT = 75
 COORDINATES = 128
 BANDS = 32
 FAMILY_AGREEMENT = 0.4  # share of equal sketch bytes below which a tie within a bucket is cut
+PAIR_AGREEMENT = 0.55  # near copies' sketches agree less than this about once in ten million pairs
 CHUNK = 256
+SKETCH_CHUNK = 2048
 _BIN_BITS = 7
 _ROWS = COORDINATES // BANDS
 _COLUMNS_AT_ONCE = 4096
@@ -49,6 +53,7 @@ _COLUMNS_AT_ONCE = 4096
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
 _SET_SCHEMA = "node long, shingles binary"
 _LINK_SCHEMA = "a long, b long"
+_TIE_SCHEMA = "a long, b long, agreement double"
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -125,14 +130,26 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["node", "shingles"])
 
 
-def _agreeing_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _judged_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
         left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COORDINATES)
                        for c in ("sketch_a", "sketch_b"))
-        agree = (left == right).mean(axis=1) >= FAMILY_AGREEMENT
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(agree))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array((left == right).mean(axis=1))],
+                                         ["a", "b", "agreement"])
+
+
+def _cut_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of the nodes whose tie was cut with the nodes of their block whose sketches agree."""
+    for block in groups_in_order(batches, ["family", "row", "col"]):
+        nodes = block.column("node").to_numpy()
+        sketches = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        linked = np.zeros((len(nodes), len(nodes)), bool)
+        for i in np.flatnonzero(block.column("cut").to_numpy()):
+            linked[i] = (sketches == sketches[i]).mean(axis=1) >= PAIR_AGREEMENT
+        links = np.array(list(spanning_links(linked | linked.T)), np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[links[:, 0]]), pa.array(nodes[links[:, 1]])], ["a", "b"])
 
 
 def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
@@ -187,27 +204,41 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _bucket_ties(nodes: DataFrame) -> DataFrame:
-    """Tie every node to the smallest node of each of its buckets, where their sketches agree enough."""
+def _in_blocks(members: DataFrame, size: int) -> DataFrame:
+    """Deal the members of each ``family`` into blocks (``row``, ``col``) of two chunks, so that every pair meets in one."""
+    sizes = members.groupBy(F.col("family").alias("_family")).agg(F.ceil(F.count(F.lit(1)) / size).alias("chunks"))
+    placed = members.join(sizes, F.col("family") == F.col("_family")).withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
+    # Two different chunks make a block that also covers the pairs inside each of them.
+    other = F.explode(F.when(F.col("chunks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), F.col("chunk"))))
+    return placed.withColumn("other", other).select(
+        *members.columns, F.least("chunk", "other").alias("row"), F.greatest("chunk", "other").alias("col"))
+
+
+def _bucket_ties(nodes: DataFrame, stages: Stages) -> DataFrame:
+    """Tie nodes that share a bucket: to its smallest node, or to each other where that one differs too much."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    ties = members.join(shared, "bucket").where("node > first").select(
-        F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    met = members.join(shared, "bucket").where("node > first").select("bucket", F.col("first").alias("a"), F.col("node").alias("b"))
     sketches = nodes.select("node", "sketch")
-    return (ties.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-                .mapInArrow(_agreeing_ties, _LINK_SCHEMA))
+    judged = stages.land(met.select("a", "b").distinct().join(sketches.toDF("a", "sketch_a"), "a")
+                            .join(sketches.toDF("b", "sketch_b"), "b").mapInArrow(_judged_ties, _TIE_SCHEMA))
+    ties = judged.where(F.col("agreement") >= FAMILY_AGREEMENT).select("a", "b")
+    # Shares of differing places add up at most, so a near copy of a cut node agrees with the smallest node less than this.
+    near_cut = FAMILY_AGREEMENT + 1 - PAIR_AGREEMENT
+    is_cut = F.col("agreement") < FAMILY_AGREEMENT
+    firsts = judged.groupBy("a").agg(F.max(is_cut).alias("any_cut")).where("any_cut").select("a")
+    apart = judged.where(F.col("agreement") < near_cut).join(firsts, "a", "left_semi").withColumn("cut", is_cut)
+    left = stages.land(met.join(apart, ["a", "b"]).select(F.col("bucket").alias("family"), F.col("b").alias("node"), "cut"))
+    open_buckets = left.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.max("cut").alias("any_cut")).where("n > 1 AND any_cut")
+    blocks = _in_blocks(left.join(open_buckets.select("family"), "family", "left_semi"), SKETCH_CHUNK)
+    return ties.unionByName(blocks.join(sketches, "node").repartition("family", "row", "col")
+                                  .sortWithinPartitions("family", "row", "col").mapInArrow(_cut_links, _LINK_SCHEMA))
 
 
 def _verified_links(docs: DataFrame, families: DataFrame) -> DataFrame:
     """Compare the full sets of every family's nodes, block by block."""
-    sizes = families.groupBy(F.col("component").alias("family")).agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks"))
-    placed = families.join(sizes, F.col("component") == F.col("family")).select(
-        "node", "family", "chunks", F.pmod(F.xxhash64("node"), "chunks").alias("chunk"))
-    # Two different chunks make a block that also covers the pairs inside each of them.
-    other = F.explode(F.when(F.col("chunks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), F.col("chunk"))))
-    blocks = placed.withColumn("other", other).select(
-        "node", "family", F.least("chunk", "other").alias("row"), F.greatest("chunk", "other").alias("col"))
+    blocks = _in_blocks(families.select("node", F.col("component").alias("family")), CHUNK)
     texts = docs.join(families.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     sets = texts.select(F.col("doc_id").alias("node"), "text").mapInArrow(_set_batches, _SET_SCHEMA)
     return (sets.join(blocks, "node").repartition("family", "row", "col")
@@ -236,7 +267,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
                        (F.col("doc_id") == F.col("node")) & (F.col("set_key") == F.col("_key")), "left_semi")
     nodes = nodes.withColumnRenamed("doc_id", "node")
 
-    families = connected_components(_bucket_ties(nodes), stages)
+    families = connected_components(_bucket_ties(nodes, stages), stages)
     groups = connected_components(_verified_links(docs, families), stages)
 
     labels = stages.land(firsts.join(groups, "node", "left").select(

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tarmac.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup
+from tarmac.session import Stages
 
 # All texts below are made up for the tests.
 SCHEMA = "doc_id long, text string, lang string, source string, node long, keep_id string, shard int"
@@ -75,6 +76,19 @@ def test_families_of_many_blocks_are_connected(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.find_near_copies(table(spark, rows)).collect()} == {0}
 
 
+def test_near_copies_meet_although_an_earlier_text_shares_their_bucket(spark):
+    passage = prose(80, 60)
+    texts = {0: passage}
+    for k in range(1, 6):
+        own = prose(80 + k, 200)
+        texts |= {2 * k: passage + own, 2 * k + 1: passage + own[:-4]}
+    sketches = near_dedup.sketch_sets([near_dedup.shingle_set(" ".join(words)) for words in texts.values()])
+    rows = [(i, [1], bytearray(s.astype("uint8").tobytes())) for i, s in zip(texts, sketches)]
+    nodes = spark.createDataFrame(rows, "node long, bands array<long>, sketch binary")
+    ties = near_dedup._bucket_ties(nodes, Stages(spark, "ties")).collect()
+    assert {tuple(sorted(t)) for t in ties} == {(2 * k, 2 * k + 1) for k in range(1, 6)}
+
+
 def test_sketches_fill_every_bin_and_agree_as_often_as_sets_overlap():
     sets = [near_dedup.shingle_set(" ".join(prose(1, 400))), near_dedup.shingle_set(" ".join(prose(1, 400)[:330])),
             near_dedup.shingle_set("a single short text")]
