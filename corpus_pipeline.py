@@ -1,7 +1,7 @@
 """Prepare a text corpus for language model training, stage by stage.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that it
-keeps, with the columns of ``documents``; the last returns the mix.  Between
+keeps, with the columns of ``documents``; the last adds how often each is taken.  Between
 stages the documents are written to the shared folder and read again, so a
 lost executor repeats at most one stage.
 """
@@ -36,8 +36,8 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Choose how often each document is taken so that sources reach their target weights."""
-    return mixing.mix_sources(docs)
+    """Keep the documents, and how often each is taken, with which sources reach their target weights."""
+    return mixing.take_mix(docs)
 
 
 STAGES = [

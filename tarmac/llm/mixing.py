@@ -74,12 +74,45 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     together; rows with no identifier are told apart by their text.  Reruns
     agree, in any partitioning.  An empty table gives an empty result.
     """
+    sized, edge = _thresholds(docs, weights, max_repeats)
+    return (sized.join(edge, sized["_source"].eqNullSafe(edge["_s"]))
+                 .withColumn("repeats", _repeats("size", max_repeats))
+                 .select("doc_id", "size", "source_size", "target",
+                         (F.col("size") * F.col("repeats")).alias("taken"), "repeats"))
+
+
+def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
+    """The documents that ``mix_sources`` takes, with all their columns, ``taken`` and ``repeats``.
+
+    Each is one row, however often it is taken.
+    """
+    edge = _thresholds(docs, weights, max_repeats)[1].select("_s", "_whole", "_budget", "_low")
+    rows = docs.withColumns({"_size": count_words(F.col("text")), "_hash": _place()})
+    return (rows.join(edge, rows["source"].eqNullSafe(edge["_s"]))
+                .withColumn("repeats", _repeats("_size", max_repeats)).where("repeats > 0")
+                .select(*docs.columns, (F.col("_size") * F.col("repeats")).alias("taken"), "repeats"))
+
+
+def _place() -> Column:
+    """Where a document stands in the order in which its source is taken."""
+    return F.shiftrightunsigned(F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit("text"), "text"))
+                                 .otherwise(F.xxhash64(F.lit("mix"), "doc_id")), 64 - BITS * LEVELS)
+
+
+def _repeats(size: str, max_repeats: float) -> Column:
+    """How often a document is taken, from its source's threshold."""
+    # The document at the threshold is taken when that brings the source nearer to its target.
+    repeats = F.col("_whole") + F.when((F.col("_hash") < F.col("_low"))
+                                       | ((F.col("_hash") == F.col("_low")) & (F.col(size) <= 2 * F.col("_budget"))), 1).otherwise(0)
+    return F.least(repeats, F.lit(int(max_repeats))).cast("int")
+
+
+def _thresholds(docs: DataFrame, weights: Sequence[float], max_repeats: float) -> tuple[DataFrame, DataFrame]:
+    """Sizes and places of all documents, and up to which place each source is taken."""
     stages = Stages(docs.sparkSession, "mixing")
     bits = BITS * LEVELS
-    place = F.shiftrightunsigned(F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit("text"), "text"))
-                                  .otherwise(F.xxhash64(F.lit("mix"), "doc_id")), 64 - bits)
     sized = stages.land(docs.select("doc_id", F.col("source").alias("_source"),
-                                    count_words(F.col("text")).alias("size"), place.alias("_hash")))
+                                    count_words(F.col("text")).alias("size"), _place().alias("_hash")))
 
     totals = sized.groupBy("_source").agg(F.sum("size").alias("source_size"))
     goals = source_targets(totals, weights, max_repeats)
@@ -108,11 +141,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
             F.when(F.col("_last").isNull(), F.col("_low"))
              .otherwise(F.shiftleft(F.coalesce("_next", F.col("_last") + 1), width)).alias("_low")))
 
-    edge = edge.withColumnRenamed("_source", "_s")
-    # The document at the threshold is taken when that brings the source nearer to its target.
-    repeats = F.col("_whole") + F.when((F.col("_hash") < F.col("_low"))
-                                       | ((F.col("_hash") == F.col("_low")) & (F.col("size") <= 2 * F.col("_budget"))), 1).otherwise(0)
-    return (sized.join(edge, sized["_source"].eqNullSafe(edge["_s"]))
-                 .withColumn("repeats", F.least(repeats, F.lit(int(max_repeats))).cast("int"))
-                 .select("doc_id", "size", "source_size", "target",
-                         (F.col("size") * F.col("repeats")).alias("taken"), "repeats"))
+    return sized, edge.withColumnRenamed("_source", "_s")

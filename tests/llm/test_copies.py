@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from tarmac.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup
 from tarmac.session import Stages
 
@@ -201,6 +202,16 @@ def test_mix_reaches_targets_and_agrees_between_runs(spark):
     assert sorted(map(repr, again.collect())) == sorted(map(repr, mixing.mix_sources(data).collect()))
 
 
+def test_taken_documents_keep_their_columns(spark):
+    data = table(spark, [(i, "w " * (i % 9), "abbbbbbbbb"[i % 10]) for i in range(500)] + [(None, "x y", None)])
+    mix = {r.doc_id: (r.taken, r.repeats) for r in mixing.mix_sources(data).collect() if r.repeats}
+    taken = corpus_pipeline.mixing_stage(spark, data, "")
+    assert taken.columns == [*data.columns, "taken", "repeats"] and 0 < len(mix) < 501
+    texts = {r.doc_id: r.text for r in data.collect()}
+    rows = taken.collect()
+    assert {r.doc_id: (r.taken, r.repeats) for r in rows} == mix and all(r.text == texts[r.doc_id] for r in rows)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
