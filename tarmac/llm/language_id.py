@@ -26,7 +26,8 @@ SAMPLE_WINDOWS = 6  # windows of each
 STEPS = 250
 BATCH = 512
 LEARNING_RATE = 0.02
-_AT_ONCE = 1024
+_AT_ONCE = 1024  # windows read together, fewer when there are more than _FEW languages
+_FEW = 256
 _PAD = 0  # fills a text's last window; counts for nothing
 
 _PREDICTION_SCHEMA = "doc_id long, lang_pred string, score double"
@@ -150,8 +151,9 @@ class ByteNetwork:
         """Best language of each non-empty text and its mean probability over all bytes."""
         letters, owner = windows_of(texts)
         pooled, chosen = (np.zeros((len(texts), len(self.languages))) for _ in range(2))
-        for a in range(0, len(letters), _AT_ONCE):
-            part, rows = letters[a:a + _AT_ONCE], owner[a:a + _AT_ONCE]
+        at_once = max(1, _AT_ONCE * _FEW // max(_FEW, len(self.languages)))
+        for a in range(0, len(letters), at_once):
+            part, rows = letters[a:a + at_once], owner[a:a + at_once]
             chance = self.label_bytes(part)
             chance *= part.T != _PAD
             np.add.at(pooled, rows, chance.sum(axis=1).T)
@@ -179,7 +181,8 @@ def train_network(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Byte
         return None
     languages = sorted({lang for lang, _ in rows})
     letters = np.frombuffer(b"".join(x for _, x in rows), np.uint8).reshape(-1, WINDOW)
-    labels = np.repeat([languages.index(lang) for lang, _ in rows], [len(x) // WINDOW for _, x in rows])
+    number = {lang: k for k, lang in enumerate(languages)}
+    labels = np.repeat([number[lang] for lang, _ in rows], [len(x) // WINDOW for _, x in rows])
     return ByteNetwork(languages).train(letters, labels)
 
 

@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, max_labels: int = 256) -> DataFrame:
+def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label, chosen by a hash of ``doc_id``, so reruns agree.
 
     Labels are counted first; each gets the share of its rows that leads to
     the wanted number.  ``weight`` says how many rows a chosen row stands
-    for.  Rows without label are left out.  Of more than ``max_labels``
-    labels, the most frequent are used.
+    for.  Rows without label are left out; every label that occurs is used.
     """
     rows = rows.where(F.col(label).isNotNull())
-    counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), label).limit(max_labels).collect()
-    chance = F.lit(0.0)
-    for value, n in counts:
-        chance = F.when(F.col(label) == value, min(1.0, per_label / n)).otherwise(chance)
+    chances = rows.groupBy(F.col(label).alias("_label")).agg(F.least(F.lit(1.0), per_label / F.count(F.lit(1))).alias("_chance"))
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return rows.where(place < chance).withColumn("weight", F.try_divide(F.lit(1.0), chance))
+    return (rows.join(F.broadcast(chances), F.col(label) == F.col("_label")).where(place < F.col("_chance"))
+                .select(*rows.columns, (1 / F.col("_chance")).alias("weight")))
 
 
 def sampled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
