@@ -16,9 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+LEAST_PARTITIONS = 8
+ROWS_PER_PARTITION = 250_000
+
+
 @dataclass(frozen=True)
 class ForestSettings:
-    """Training settings of the delay forest."""
+    """Training settings of the delay forest.
+
+    ``partitions`` is the number of training tasks; left open, it grows with
+    the training rows (``ROWS_PER_PARTITION`` each, ``LEAST_PARTITIONS`` at
+    least).  Every running task holds up to ``max_memory_mb`` of split
+    statistics on the heap, so an executor needs that much for each of its cores.
+    """
 
     num_trees: int = 100
     max_depth: int = 9
@@ -26,8 +36,8 @@ class ForestSettings:
     impurity: str = "variance"
     feature_subset: str = "onethird"
     seed: int = 5149
-    max_memory_mb: int = 512
-    partitions: int = 8
+    max_memory_mb: int = 64
+    partitions: int | None = None
 
     def as_dict(self) -> dict:
         return asdict(self)
@@ -50,12 +60,12 @@ def fit_forest(train: DataFrame, key: str, settings: ForestSettings = DEFAULT_FO
 
     Bootstrap samples are drawn per partition, so the rows are first put in
     a fixed layout (hash of the key, sorted by key) to make a refit on the
-    same rows give the same forest.  ``settings.partitions`` is part of the
-    model for that reason; raise it with the training data, so that each
-    partition fits in memory.  The layout is persisted for the many passes
-    the tree growth makes.
+    same rows give the same forest.  The number of partitions depends only on
+    the settings and the number of rows for that reason.  The layout is
+    persisted for the many passes the tree growth makes.
     """
-    laid_out = (train.repartition(settings.partitions, key).sortWithinPartitions(key)
+    partitions = settings.partitions or max(LEAST_PARTITIONS, -(-train.count() // ROWS_PER_PARTITION))
+    laid_out = (train.repartition(partitions, key).sortWithinPartitions(key)
                      .select("label", "features").persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return forest_estimator(settings).fit(laid_out)
