@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
+    collocations,
     decontamination,
     exact_dedup,
     html_extraction,
     language_id,
     language_model,
     line_dedup,
+    manifest,
     mixing,
     near_dedup,
     quality,
     toxicity,
+    vector_dedup,
 )
 from tarmac.sources.tables import read_table
 
@@ -84,3 +87,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     texts = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group every embedding vector with its near duplicates."""
+    return vector_dedup.find_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the manifest of the whole table, a seventh of them after a change.
+
+    The change adds 1 to ``n_chars``, so these documents must fail unless they have none.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    true, false = (manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")])
+                   for n in (F.col("n_chars"), F.col("n_chars") + 1))
+    proven = manifest.prove_rows(docs.withColumn("_changed_leaf", F.when(changed, false)), true, keep=["_changed_leaf"])
+    found = proven.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
+                          manifest.fold_path(F.coalesce("_changed_leaf", "leaf"), F.col("path")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the phrases of each language whose words belong together."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"))
