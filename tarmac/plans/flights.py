@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.columns import DROPPED_COLUMNS, INT_COLUMNS, KEPT_SOURCE_COLUMNS, NA_TESTED_COLUMNS, SOURCE_COLUMNS
-from tarmac.operators import cleaning, disruptions, profiling, quality
+from tarmac.operators import cleaning, consistency, disruptions, profiling, quality
 from tarmac.operators.evaluation import regression_metrics, regression_metrics_sql
 from tarmac.operators.records import CURRENT_RECORDS_SQL, latest_records
-from tarmac.plans.sqltext import with_ctes
-from tarmac.session import version_path
+from tarmac.plans.sqltext import int_sql, with_ctes
+from tarmac.session import Stages, version_path
 from tarmac.sources.tables import read_ontime
 
 _ALL = ["flight_id", "received_at", *SOURCE_COLUMNS]
@@ -163,28 +163,32 @@ def delay_cause_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return disruptions.delay_cause_breakdown(current_records(spark, data_dir))
 
 
+def record_consistency_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current records break the arithmetic that links their fields, per rule.
+
+    Lands the records that fail as ``inconsistent_records`` (flight_id, rule).
+    """
+    judged = Stages(spark, "consistency").land(consistency.judge_records(current_records(spark, data_dir)))
+    consistency.broken_rules(judged).write.parquet(version_path(spark, data_dir, "inconsistent_records"))
+    return consistency.consistency_report(judged)
+
+
 # ---------------------------------------------------------------- oracles
 
 _CURRENT = [("current", CURRENT_RECORDS_SQL)]
 _CLEAN = _CURRENT + [("clean", cleaning.CLEAN_FLIGHTS_SQL)]
 _RULES = _CURRENT + [("rules", cleaning.RECORD_RULES_SQL)]
 _ALL_SQL = ", ".join(_ALL)
-_INT_RE = "'^[ \\t\\r\\n]*([+-]?[0-9]+)[ \\t\\r\\n]*$'"
-
-
-def _int_sql(c: str) -> str:
-    return f"TRY_CAST(regexp_extract({c}, {_INT_RE}, 1) AS INTEGER)"
-
 
 LATEST_FLIGHT_RECORDS_SQL = with_ctes(_CURRENT, f"SELECT {_ALL_SQL} FROM current")
 
 CAST_INT_COLUMNS_SQL = with_ctes(_CURRENT, "SELECT flight_id, " + ", ".join(
-    f"{_int_sql(src)} AS {dst}" for src, dst in INT_COLUMNS) + " FROM current")
+    f"{int_sql(src)} AS {dst}" for src, dst in INT_COLUMNS) + " FROM current")
 
 HHMM_TO_HOUR_SQL = with_ctes(_CURRENT, "SELECT flight_id, " + ", ".join(
-    f"CAST({_int_sql(c)} // 100 AS INTEGER) AS {c}" for c in ("DepTime", "CRSDepTime")) + " FROM current")
+    f"CAST({int_sql(c)} // 100 AS INTEGER) AS {c}" for c in ("DepTime", "CRSDepTime")) + " FROM current")
 
-FILTER_NOT_CANCELLED_SQL = with_ctes(_CURRENT, f"SELECT {_ALL_SQL} FROM current WHERE {_int_sql('Cancelled')} = 0")
+FILTER_NOT_CANCELLED_SQL = with_ctes(_CURRENT, f"SELECT {_ALL_SQL} FROM current WHERE {int_sql('Cancelled')} = 0")
 
 FILTER_NA_SENTINEL_SQL = with_ctes(_CURRENT, f"SELECT {_ALL_SQL} FROM current WHERE " + " AND ".join(
     f"{c} IS NOT NULL AND {c} <> 'NA'" for c in NA_TESTED_COLUMNS))
@@ -261,24 +265,45 @@ GROUP BY tail_class""")
 CANCELLATION_REPORT_SQL = with_ctes(_CURRENT, f"""
 SELECT UniqueCarrier, Month, flights, cancelled, carrier_cancellations, weather_cancellations,
        nas_cancellations, security_cancellations, CAST(cancelled AS DOUBLE) / flights AS cancelled_share
-FROM (SELECT UniqueCarrier, {_int_sql('Month')} AS Month, CAST(count(*) AS BIGINT) AS flights,
-             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1) AS BIGINT) AS cancelled,
-             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'A') AS BIGINT)
+FROM (SELECT UniqueCarrier, {int_sql('Month')} AS Month, CAST(count(*) AS BIGINT) AS flights,
+             CAST(count(*) FILTER (WHERE {int_sql('Cancelled')} = 1) AS BIGINT) AS cancelled,
+             CAST(count(*) FILTER (WHERE {int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'A') AS BIGINT)
                AS carrier_cancellations,
-             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'B') AS BIGINT)
+             CAST(count(*) FILTER (WHERE {int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'B') AS BIGINT)
                AS weather_cancellations,
-             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'C') AS BIGINT)
+             CAST(count(*) FILTER (WHERE {int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'C') AS BIGINT)
                AS nas_cancellations,
-             CAST(count(*) FILTER (WHERE {_int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'D') AS BIGINT)
+             CAST(count(*) FILTER (WHERE {int_sql('Cancelled')} = 1 AND trim(CancellationCode) = 'D') AS BIGINT)
                AS security_cancellations
-      FROM current GROUP BY UniqueCarrier, {_int_sql('Month')}) t""")
+      FROM current GROUP BY UniqueCarrier, {int_sql('Month')}) t""")
 
 _CAUSES = disruptions.CAUSE_COLUMNS
 DELAY_CAUSE_BREAKDOWN_SQL = with_ctes(_CURRENT, "SELECT UniqueCarrier, flights_with_cause, "
     + ", ".join(_CAUSES) + ", cause_minutes, "
     + ", ".join(f"CAST({c} AS DOUBLE) / NULLIF(CAST(cause_minutes AS DOUBLE), 0) AS {c}_share" for c in _CAUSES)
     + " FROM (SELECT *, " + " + ".join(_CAUSES) + " AS cause_minutes FROM (SELECT UniqueCarrier, "
-    + "CAST(count(*) FILTER (WHERE " + " OR ".join(f"{_int_sql(c)} IS NOT NULL" for c in _CAUSES)
+    + "CAST(count(*) FILTER (WHERE " + " OR ".join(f"{int_sql(c)} IS NOT NULL" for c in _CAUSES)
     + ") AS BIGINT) AS flights_with_cause, "
-    + ", ".join(f"CAST(coalesce(sum({_int_sql(c)}), 0) AS BIGINT) AS {c}" for c in _CAUSES)
+    + ", ".join(f"CAST(coalesce(sum({int_sql(c)}), 0) AS BIGINT) AS {c}" for c in _CAUSES)
     + " FROM current GROUP BY UniqueCarrier) s) t")
+
+
+def _clock_sql(c: str) -> str:
+    return f"CASE WHEN {c} BETWEEN 0 AND 2400 AND {c} % 100 < 60 THEN {c} // 100 * 60 + {c} % 100 END"
+
+
+_CONSISTENCY_FIELDS = ("Year", "Month", "DayofMonth", "DayOfWeek", "ActualElapsedTime", "CRSElapsedTime", "AirTime", "TaxiIn",
+                       "TaxiOut", "ArrDelay", "DepDelay", "DepTime", "CRSDepTime", *consistency.CAUSES)
+# Each rule is NULL where a field is missing; an impossible date or clock time breaks it.
+RECORD_CONSISTENCY_REPORT_SQL = with_ctes(_CURRENT + [
+    ("n", "SELECT " + ", ".join(f"CAST({int_sql(c)} AS BIGINT) AS {c}" for c in _CONSISTENCY_FIELDS) + " FROM current"),
+    ("judged", f"""SELECT
+  CASE WHEN Year + Month + DayofMonth + DayOfWeek IS NOT NULL THEN coalesce(Year BETWEEN 1 AND 9999 AND
+    isodow(TRY_CAST(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE)) = DayOfWeek, false) END AS weekday,
+  ActualElapsedTime = TaxiOut + AirTime + TaxiIn AS elapsed,
+  ArrDelay - DepDelay = ActualElapsedTime - CRSElapsedTime AS delay,
+  {" + ".join(consistency.CAUSES)} = ArrDelay AS causes,
+  CASE WHEN CRSDepTime + DepDelay + DepTime IS NOT NULL THEN coalesce(
+    (({_clock_sql("CRSDepTime")} + DepDelay) % 1440 + 1440) % 1440 = ({_clock_sql("DepTime")}) % 1440, false) END AS departure
+  FROM n""")], " UNION ALL ".join(
+    f"SELECT '{r}' AS rule, count({r}) AS checked, count(*) FILTER (WHERE NOT {r}) AS failed FROM judged" for r in consistency.RULES))
