@@ -288,17 +288,18 @@ def delay_model_reference_fit_job(spark: SparkSession, data_dir: str,
 
 def csv_delay_model_job(spark: SparkSession, csv_path: str, train_weight: float = DEFAULT_TRAIN_WEIGHT,
                         seed: int = DEFAULT_SEED, label: str = "ArrDelay",
-                        settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+                        settings: ForestSettings = DEFAULT_FOREST, multi_line: bool = True) -> DataFrame:
     """Train and test the delay forest from CSV files with a header.
 
     The files name ``flight_id`` and the source columns.  ``train_weight`` is
     the share of flights to train on, ``seed`` draws the split, ``label`` is
     the typed column to predict.  All feature state is fitted on training
-    rows.  Keeps the forest with its state and the hold-out predictions
+    rows.  Pass ``multi_line=False`` when no field holds a line break, so that
+    large files are read by many tasks.  Keeps the forest with its state and the hold-out predictions
     (flight_id, label, prediction); returns one row with the rows of each
     side and the error metrics.
     """
-    records = csv_scan(spark, csv_path).withColumn(KEY, F.col(KEY).cast("long"))
+    records = csv_scan(spark, csv_path, multi_line=multi_line).withColumn(KEY, F.col(KEY).cast("long"))
     rows = _land(with_split(clean_flights(records, key=KEY), KEY, seed, train_weight),
                  version_path(spark, csv_path, "csv_model_rows"))
     train, test = rows.where(F.col("split") == TRAIN), rows.where(F.col("split") == TEST)

@@ -1,6 +1,9 @@
 """CSV files with a header, read as text and used to train the delay model."""
 
 import csv
+import gzip
+
+import pytest
 
 from tarmac.columns import SOURCE_COLUMNS
 from tarmac.operators.model import ForestSettings
@@ -25,6 +28,29 @@ def test_text_survives_the_scan(spark, tmp_path):
     assert [got[c] for c in SOURCE_COLUMNS] == [v or None for v in row]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_files_bind_by_their_own_header(spark, tmp_path, multi_line):
+    # Made-up fields that name their own column.
+    names = ["flight_id", *SOURCE_COLUMNS]
+    folder = tmp_path / "two orders"
+    folder.mkdir()
+    with open(folder / "a.csv", "w") as out:
+        out.write(",".join(names) + "\n" + ",".join(names) + "\n")
+    turned = [n for n in reversed(names) if n != "AirTime"]
+    with gzip.open(folder / "b.csv.gz", "wt") as out:
+        out.write(",".join(turned).replace("DayofMonth", "DayOfMonth") + "\n" + ",".join(turned) + "\n")
+    (folder / "c.csv").write_text("")
+    rows = [r.asDict() for r in csv_scan(spark, str(folder), multi_line=multi_line).collect()]
+    assert sorted(rows, key=lambda r: r["AirTime"] is None) == [{n: n for n in names}, {n: n for n in names} | {"AirTime": None}]
+
+
+def test_every_file_needs_the_required_columns(spark, tmp_path):
+    _write(tmp_path / "a.csv", [])
+    (tmp_path / "b.csv").write_text("flight_id,Month\n1,2\n")
+    with pytest.raises(ValueError, match="b.csv lacks columns"):
+        csv_scan(spark, str(tmp_path))
+
+
 def test_model_trains_from_csv_with_a_chosen_split(spark, data_dir, tmp_path):
     records = latest_flight_records_job(spark, data_dir).select("flight_id", *SOURCE_COLUMNS).collect()
     _write(tmp_path / "flights.csv", records)
