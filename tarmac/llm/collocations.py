@@ -11,12 +11,13 @@
    are needed, not the result.
 
 Which phrases are known as frequent travels to the tasks as a table of
-``2 ** TABLE_BITS`` bits, 16 MB at any number of phrases.  Two phrases that
+``2 ** TABLE_BITS`` bits, 16 MB at most at any number of phrases.  Two phrases that
 share a bit only cause more phrases to be counted than needed.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -95,7 +96,7 @@ def count_phrases(lang: str, texts: list[str | None], before: np.ndarray | None,
 
 def _counter(tables: object, longest: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, known = tables.value
+        before, known = (t and np.frombuffer(zlib.decompress(t), np.uint64) for t in tables.value)
         for batch in batches:
             for rows in text_slices(batch):
                 texts: dict[str, list] = {}
@@ -126,10 +127,10 @@ def _mine(texts: DataFrame, min_count: int, longest: int, known: np.ndarray, sta
     context = texts.sparkSession.sparkContext
     found, before = [], None
     while True:
-        tables = context.broadcast((before, known))
+        tables = context.broadcast(tuple(None if t is None else zlib.compress(t.tobytes(), 1) for t in (before, known)))
         counts = texts.mapInArrow(_counter(tables, longest), _COUNT_SCHEMA).groupBy("lang", "phrase", "words", "key").agg(F.sum("n").alias("n"))
         found.append(stages.land(counts.where((F.col("n") >= min_count) | (F.col("words") == 0))))
-        tables.unpersist()
+        tables.destroy()
         frequent = _bit_table(found[-1].where(F.col("words").between(1, longest - 1)))
         if not (frequent & ~known).any():
             return reduce(DataFrame.unionByName, found), known
