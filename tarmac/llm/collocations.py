@@ -5,10 +5,11 @@
 2. A pass over all documents counts these phrases and their negative border:
    every phrase that is not among them although both phrases that it has
    without its last and without its first word are.  All counts are exact.
-3. If a border phrase turns out frequent, its extensions were not counted.  A
-   further pass then counts what the larger set of phrases adds, until no
-   border phrase is frequent.  The sample so decides only how many passes
-   are needed, not the result.
+3. If a border phrase turns out frequent, phrases that hold it were not all
+   counted.  An expansion pass then counts every phrase that holds one of these
+   failures and was not counted yet.  A frequent phrase that was not counted
+   holds a shorter one that was and that failed, so this closes the search.
+   The sample so decides how much the second pass has to do, not the result.
 
 Which phrases are known as frequent travels to the tasks as a table of
 ``2 ** TABLE_BITS`` bits, 16 MB at most at any number of phrases.  Two phrases that
@@ -19,7 +20,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ TABLE_BITS = 27
 
 _BREAK = b"\xff"  # stands in no UTF-8 text
 _TO_BREAKS = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d", _BREAK * 10)
-_COUNT_SCHEMA = "lang string, phrase string, words int, key long, n long"
+_COUNT_SCHEMA = "lang string, phrase string, n long"
 
 
 def words_and_breaks(texts: list[str | None]) -> list[bytes]:
@@ -55,86 +55,122 @@ def _holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def count_phrases(lang: str, texts: list[str | None], before: np.ndarray | None, known: np.ndarray,
-                  longest: int) -> Iterator[tuple[int, list[bytes | None], np.ndarray, np.ndarray]]:
-    """Count the phrases whose parts are all in ``known``, by number of words: (words, phrases, keys, counts).
+def _lang_seed(lang: str) -> np.uint64:
+    return np.uint64(xxhash.xxh64_intdigest(lang.encode("utf-8", "surrogatepass")))
 
-    Leaves out what the table ``before`` already had counted.  Without it, also
-    counts all single words, and yields their total under 0 words.
+
+def _longer_keys(keys: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """Keys of phrases of ``size`` words from those without their last word and those of that word."""
+    return mix(keys * np.uint64(0x100000001B3) + last, size)
+
+
+def _distinct(codes: np.ndarray, tokens: list[bytes], at: np.ndarray, size: int) -> tuple[list[bytes], np.ndarray]:
+    """The phrases at the places ``at``, one for each distinct code, and how often each occurs."""
+    _, first, counts = np.unique(codes, return_index=True, return_counts=True)
+    return [b" ".join(tokens[i:i + size]) for i in at[first].tolist()], counts
+
+
+def count_phrases(lang: str, texts: list[str | None], known: np.ndarray, failed: np.ndarray | None,
+                  longest: int) -> Iterator[tuple[list[bytes | None], np.ndarray]]:
+    """Count phrases: (phrases, counts), once per number of words.
+
+    Without ``failed``, counts all single words, their total (as the phrase
+    None) and every longer phrase whose parts are both in the table ``known``.
+    With it, counts only what this left out and holds a phrase in the table ``failed``.
     """
     tokens = words_and_breaks(texts)
     if not tokens:
         return
     coded = pa.array(tokens, pa.binary()).dictionary_encode()
     word, spelled = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-    word_keys = keys = mix(hash_words(spelled) ^ np.uint64(xxhash.xxh64_intdigest(lang.encode("utf-8", "surrogatepass"))))
+    keys = word_keys = mix(hash_words(spelled) ^ _lang_seed(lang))
     real = np.array([s != _BREAK for s in spelled])
-    if before is None:
-        counts = np.bincount(word, minlength=len(spelled))
-        yield 1, [s for s, r in zip(spelled, real) if r], keys[real], counts[real]
-        yield 0, [None], np.zeros(1, np.uint64), counts[real].sum(keepdims=True)
-    code = word
+    if failed is None:
+        counts = np.bincount(word, minlength=len(spelled))[real]
+        yield [s for s, r in zip(spelled, real) if r], counts
+        yield [None], counts.sum(keepdims=True)
+    code, whole = word, real[word]
     held = (_holds(known, keys) & real)[word]
-    held_before = np.zeros(len(word), bool) if before is None else (_holds(before, keys) & real)[word]
+    hit = None if failed is None else (_holds(failed, keys) & real)[word]
     for size in range(2, longest + 1):
-        at = np.flatnonzero(held[:-1] & held[1:])
-        if not len(at):
-            return
-        done = held_before[at] & held_before[at + 1]
-        pairs, first, which, counts = np.unique(code[at] * len(spelled) + word[at + size - 1],
-                                                return_index=True, return_inverse=True, return_counts=True)
-        keys = mix(keys[pairs // len(spelled)] * np.uint64(0x100000001B3) + word_keys[pairs % len(spelled)], size)
-        fresh = ~done[first]
-        yield size, [b" ".join(tokens[i:i + size]) for i in at[first[fresh]].tolist()], keys[fresh], counts[fresh]
-        n = len(held) - 1
-        code, held, was = np.zeros(n, np.int64), np.zeros(n, bool), np.zeros(n, bool)
+        counted = held[:-1] & held[1:]
+        whole = whole[:-1] & real[word[size - 1:]]
+        at = np.flatnonzero(counted)
+        pairs, which = np.unique(code[at] * len(spelled) + word[at + size - 1], return_inverse=True)
+        keys = _longer_keys(keys[pairs // len(spelled)], word_keys[pairs % len(spelled)], size)
+        if failed is None:
+            yield _distinct(which, tokens, at, size)
+        else:
+            hit = (hit[:-1] | hit[1:]) & whole
+            left = np.flatnonzero(hit & ~counted)
+            codes = word[left]
+            for k in range(1, size):
+                codes = np.unique(codes * len(spelled) + word[left + k], return_inverse=True)[1]
+            yield _distinct(codes, tokens, left, size)
+            hit[at] |= _holds(failed, keys)[which]
+        code, held = np.zeros(len(counted), np.int64), np.zeros(len(counted), bool)
         code[at], held[at] = which, _holds(known, keys)[which]
-        if before is not None:
-            was[at] = done & _holds(before, keys)[which]
-        held_before = was
+
+
+def _key_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys under which tables hold phrases."""
+    for batch in batches:
+        found = []
+        for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()):
+            words = mix(hash_words(phrase.encode("utf-8", "surrogatepass").split(b" ")) ^ _lang_seed(lang))
+            key = words[:1]
+            for size in range(2, len(words) + 1):
+                key = _longer_keys(key, words[size - 1:size], size)
+            found.append(key)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["key"])
 
 
 def _counter(tables: object, longest: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, known = (t and np.frombuffer(zlib.decompress(t), np.uint64) for t in tables.value)
+        known, failed = (t and np.frombuffer(zlib.decompress(t), np.uint64) for t in tables.value)
         for batch in batches:
             for rows in text_slices(batch):
                 texts: dict[str, list] = {}
                 for lang, text in zip(rows.column("lang").to_pylist(), rows.column("text").to_pylist()):
                     texts.setdefault(lang, []).append(text)
                 for lang, own in texts.items():
-                    for size, phrases, keys, counts in count_phrases(lang, own, before, known, longest):
-                        n = len(phrases)
+                    for phrases, counts in count_phrases(lang, own, known, failed, longest):
                         yield pa.RecordBatch.from_arrays([
-                            pa.array([lang] * n, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                            pa.array([size] * n, pa.int32()), pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())],
-                            ["lang", "phrase", "words", "key", "n"])
+                            pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                            pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
     return count
 
 
 def _bit_table(phrases: DataFrame) -> np.ndarray:
     """The bits of all phrases; at most ``2 ** TABLE_BITS / 64`` rows reach the driver."""
     bit = F.shiftrightunsigned("key", 64 - TABLE_BITS)
-    rows = phrases.groupBy(F.shiftrightunsigned(bit, 6).alias("at")).agg(
+    rows = phrases.select("lang", "phrase").mapInArrow(_key_phrases, "key long").groupBy(F.shiftrightunsigned(bit, 6).alias("at")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(2 ** (TABLE_BITS - 6), np.uint64)
     table[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return table
 
 
-def _mine(texts: DataFrame, min_count: int, longest: int, known: np.ndarray, stages: Stages) -> tuple[DataFrame, np.ndarray]:
-    """All phrases with ``min_count`` occurrences in ``texts``, starting from the proposed ``known``, and their bit table."""
-    context = texts.sparkSession.sparkContext
-    found, before = [], None
-    while True:
-        tables = context.broadcast(tuple(None if t is None else zlib.compress(t.tobytes(), 1) for t in (before, known)))
-        counts = texts.mapInArrow(_counter(tables, longest), _COUNT_SCHEMA).groupBy("lang", "phrase", "words", "key").agg(F.sum("n").alias("n"))
-        found.append(stages.land(counts.where((F.col("n") >= min_count) | (F.col("words") == 0))))
-        tables.destroy()
-        frequent = _bit_table(found[-1].where(F.col("words").between(1, longest - 1)))
-        if not (frequent & ~known).any():
-            return reduce(DataFrame.unionByName, found), known
-        before, known = known, known | frequent
+def _count_pass(texts: DataFrame, min_count: int, longest: int, known: np.ndarray, failed: np.ndarray | None,
+                stages: Stages) -> DataFrame:
+    """One pass over ``texts``: the phrases with ``min_count`` occurrences among those that :func:`count_phrases` counts."""
+    tables = texts.sparkSession.sparkContext.broadcast(
+        tuple(None if t is None else zlib.compress(t.tobytes(), 1) for t in (known, failed)))
+    counts = texts.mapInArrow(_counter(tables, longest), _COUNT_SCHEMA).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.when(F.col("phrase").isNull(), 0).otherwise(F.regexp_count("phrase", F.lit(" ")) + 1)
+    found = stages.land(counts.where((F.col("n") >= min_count) | F.col("phrase").isNull()).select("lang", "phrase", words.alias("words"), "n"))
+    tables.destroy()
+    return found
+
+
+def _propose(sample: DataFrame, min_count: int, longest: int, stages: Stages) -> np.ndarray:
+    """The table of all phrases that are frequent in a sample, found one more word at a time."""
+    known = np.zeros(2 ** (TABLE_BITS - 6), np.uint64)
+    for size in range(1, longest):
+        found = _count_pass(sample, min_count, size, known, None, stages)
+        known |= _bit_table(found.where(F.col("words") == size))
+        stages.discard(found)
+    return known
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST) -> DataFrame:
@@ -146,10 +182,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     stages = Stages(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), "text")
     place = F.pmod(F.xxhash64(F.lit("phrases"), "text"), F.lit(1 << 30)) / float(1 << 30)
-    nothing = np.zeros(2 ** (TABLE_BITS - 6), np.uint64)
     lowered = max(2, int(min_count * SAMPLE_SHARE * SAMPLE_LENIENCY))
-    _, proposed = _mine(texts.where(place < SAMPLE_SHARE), lowered, longest, nothing, stages)
-    return _mine(texts, min_count, longest, proposed, stages)[0].drop("key")
+    known = _propose(texts.where(place < SAMPLE_SHARE), lowered, longest, stages)
+    found = _count_pass(texts, min_count, longest, known, None, stages)
+    failed = _bit_table(found.where(F.col("words").between(1, longest - 1))) & ~known
+    if not failed.any():
+        return found
+    return found.unionByName(_count_pass(texts, min_count, longest, known, failed, stages))
 
 
 def find_collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, top: int = TOP,
