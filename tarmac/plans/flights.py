@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.columns import DROPPED_COLUMNS, INT_COLUMNS, KEPT_SOURCE_COLUMNS, NA_TESTED_COLUMNS, SOURCE_COLUMNS
-from tarmac.operators import cleaning, consistency, disruptions, profiling, quality
+from tarmac.operators import cleaning, consistency, disruptions, maturity, profiling, quality
 from tarmac.operators.evaluation import regression_metrics, regression_metrics_sql
 from tarmac.operators.records import CURRENT_RECORDS_SQL, latest_records
 from tarmac.plans.sqltext import int_sql, with_ctes
@@ -173,6 +173,11 @@ def record_consistency_report_job(spark: SparkSession, data_dir: str) -> DataFra
     return consistency.consistency_report(judged)
 
 
+def label_maturity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a flight its arrival delay is final, to decide how long to wait before training on it."""
+    return maturity.label_maturity(read_ontime(spark, data_dir))
+
+
 # ---------------------------------------------------------------- oracles
 
 _CURRENT = [("current", CURRENT_RECORDS_SQL)]
@@ -307,3 +312,15 @@ RECORD_CONSISTENCY_REPORT_SQL = with_ctes(_CURRENT + [
     (({_clock_sql("CRSDepTime")} + DepDelay) % 1440 + 1440) % 1440 = ({_clock_sql("DepTime")}) % 1440, false) END AS departure
   FROM n""")], " UNION ALL ".join(
     f"SELECT '{r}' AS rule, count({r}) AS checked, count(*) FILTER (WHERE NOT {r}) AS failed FROM judged" for r in consistency.RULES))
+
+LABEL_MATURITY_REPORT_SQL = with_ctes(_CLEAN + [
+    ("dated", f"""SELECT flight_id, clean.ArrDelay AS final, {int_sql('Year')} AS y,
+       TRY_CAST(printf('%04d-%02d-%02d', {int_sql('Year')}, {int_sql('current.Month')}, {int_sql('current.DayofMonth')}) AS DATE) AS flown
+  FROM current JOIN clean USING (flight_id)"""),
+    ("versions", f"""SELECT flight_id, flown, received_at, {int_sql('ArrDelay')} IS DISTINCT FROM final AS other
+  FROM ontime_raw JOIN dated USING (flight_id) WHERE flown IS NOT NULL AND y BETWEEN 1 AND 9999"""),
+    ("settled", """SELECT flight_id, min(epoch_us(received_at) - epoch_us(CAST(flown AS TIMESTAMP))) AS after
+  FROM versions v WHERE NOT EXISTS (
+    SELECT 1 FROM versions o WHERE o.flight_id = v.flight_id AND o.other AND o.received_at >= v.received_at) GROUP BY flight_id"""),
+    ("days", "SELECT CAST(floor(after / 86400000000) AS INTEGER) AS days, count(*) AS flights FROM settled GROUP BY 1")], """
+SELECT days, flights, sum(flights) OVER (ORDER BY days) / sum(flights) OVER () AS settled_share FROM days""")
