@@ -29,9 +29,9 @@ _HISTORY_FIELDS = (
 )
 
 
-def aircraft_history(current: DataFrame, key: str = KEY) -> DataFrame:
-    """History rows: records with a tail number whose date, time and delay parse."""
-    typed = current.select(key, F.col(TAIL), *[parse_int(src).alias(dst) for src, dst in _HISTORY_FIELDS])
+def aircraft_history(current: DataFrame, key: str = KEY, extra: tuple[str, ...] = ()) -> DataFrame:
+    """History rows: records with a tail number whose date, time and delay parse; ``extra`` columns stay as they are."""
+    typed = current.select(key, *extra, F.col(TAIL), *[parse_int(src).alias(dst) for src, dst in _HISTORY_FIELDS])
     ok = F.col(TAIL).isNotNull()
     for _, dst in _HISTORY_FIELDS:
         ok = ok & F.col(dst).isNotNull()

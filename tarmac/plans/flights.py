@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.columns import DROPPED_COLUMNS, INT_COLUMNS, KEPT_SOURCE_COLUMNS, NA_TESTED_COLUMNS, SOURCE_COLUMNS
-from tarmac.operators import cleaning, consistency, disruptions, maturity, profiling, quality
+from tarmac.operators import adjustment, cleaning, connections, consistency, disruptions, maturity, profiling, quality
 from tarmac.operators.evaluation import regression_metrics, regression_metrics_sql
 from tarmac.operators.records import CURRENT_RECORDS_SQL, latest_records
 from tarmac.plans.sqltext import int_sql, with_ctes
@@ -21,6 +21,9 @@ from tarmac.sources.tables import read_ontime
 _ALL = ["flight_id", "received_at", *SOURCE_COLUMNS]
 _AFTER_DROP = ["flight_id", "received_at", *[c for c in SOURCE_COLUMNS if c not in DROPPED_COLUMNS]]
 
+# What carriers' delays are adjusted for.
+DELAY_CONDITIONS = ("Origin", "Dest", "Month", "DayOfWeek", "CRSDepTime")
+
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every delivered flight."""
@@ -178,6 +181,18 @@ def label_maturity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return maturity.label_maturity(read_ontime(spark, data_dir))
 
 
+def missed_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned connections per carrier and airport, and those that passengers missed because of delays."""
+    times = Stages(spark, "connections").land(connections.scheduled_times(current_records(spark, data_dir)))
+    return connections.missed_connections(times)
+
+
+def carrier_delay_adjusted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carriers' arrival delays as if all flew between the same airports, in the same months, weekdays and hours."""
+    rows = adjustment.adjusted_means(clean_frame(spark, data_dir), "UniqueCarrier", DELAY_CONDITIONS, "ArrDelay")
+    return spark.createDataFrame(rows, "UniqueCarrier string, flights long, mean_delay double, adjusted_delay double")
+
+
 # ---------------------------------------------------------------- oracles
 
 _CURRENT = [("current", CURRENT_RECORDS_SQL)]
@@ -324,3 +339,24 @@ LABEL_MATURITY_REPORT_SQL = with_ctes(_CLEAN + [
     SELECT 1 FROM versions o WHERE o.flight_id = v.flight_id AND o.other AND o.received_at >= v.received_at) GROUP BY flight_id"""),
     ("days", "SELECT CAST(floor(after / 86400000000) AS INTEGER) AS days, count(*) AS flights FROM settled GROUP BY 1")], """
 SELECT days, flights, sum(flights) OVER (ORDER BY days) / sum(flights) OVER () AS settled_share FROM days""")
+
+_CONNECTION_FIELDS = ("Year", "Month", "DayofMonth", "CRSDepTime", "CRSArrTime", "CRSElapsedTime", "DepDelay", "ArrDelay")
+# A flight's arrival day is the one nearest to departure plus planned duration, picked from all days around it.
+MISSED_CONNECTIONS_SQL = with_ctes(_CURRENT + [
+    ("n", "SELECT flight_id, UniqueCarrier, Origin, Dest, " + ", ".join(f"CAST({int_sql(c)} AS BIGINT) AS {c}" for c in _CONNECTION_FIELDS)
+     + " FROM current"),
+    ("planned", f"""SELECT *, CRSElapsedTime + departs AS expected FROM (SELECT *, {_clock_sql("CRSArrTime")} AS clock,
+    date_diff('day', DATE '1970-01-01', TRY_CAST(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE)) * 1440
+      + {_clock_sql("CRSDepTime")} AS departs FROM n WHERE Year BETWEEN 1 AND 9999) t"""),
+    ("f", """SELECT flight_id, UniqueCarrier, Origin, Dest, departs, departs + DepDelay AS left_at, arrives, arrives + ArrDelay AS came_at
+  FROM (SELECT *, arg_min(day * 1440 + clock, (abs(day * 1440 + clock - expected), day)) OVER (PARTITION BY flight_id) AS arrives,
+               row_number() OVER (PARTITION BY flight_id) AS copy
+        FROM (SELECT *, unnest([expected // 1440 - 2, expected // 1440 - 1, expected // 1440, expected // 1440 + 1]) AS day
+              FROM planned WHERE expected + clock IS NOT NULL) d) a
+  WHERE copy = 1 AND DepDelay + ArrDelay IS NOT NULL AND UniqueCarrier || Origin || Dest IS NOT NULL""")], f"""
+SELECT UniqueCarrier, airport, connections, missed, CAST(missed AS DOUBLE) / connections AS missed_share
+FROM (SELECT a.UniqueCarrier, a.Dest AS airport, count(*) AS connections,
+             count(*) FILTER (WHERE b.left_at - a.came_at < {connections.SHORTEST_GAP}) AS missed
+      FROM f a JOIN f b ON a.UniqueCarrier = b.UniqueCarrier AND a.Dest = b.Origin AND a.flight_id <> b.flight_id
+       AND b.departs - a.arrives BETWEEN {connections.SHORTEST_GAP} AND {connections.LONGEST_GAP}
+      GROUP BY ALL) t""")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import chains
 from tarmac.operators import history as hist
 from tarmac.operators.quality import tail_class
 from tarmac.operators.records import CURRENT_RECORDS_SQL
@@ -164,6 +165,18 @@ def turnaround_delay_report_job(spark: SparkSession, data_dir: str) -> DataFrame
     return hist.turnaround_delay_report(_turnaround(spark, data_dir))
 
 
+def delay_chain_origins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airports where chains of late flights by one aircraft begin, and how much delay follows from there.
+
+    Lands the chains as the ``late_chains`` table.
+    """
+    flights = hist.aircraft_history(current_records(spark, data_dir), extra=("Origin",))
+    positioned = hist.sequenced_history(flights, new_path(spark, "chain_positions"))
+    path = version_path(spark, data_dir, "late_chains")
+    chains.late_chains(positioned, new_path(spark, "chain_late_flights")).write.parquet(path)
+    return chains.chain_origins(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- oracles
 
 _INT_RE = "'^[ \\t\\r\\n]*([+-]?[0-9]+)[ \\t\\r\\n]*$'"
@@ -280,3 +293,11 @@ SELECT CASE WHEN previous_ArrDelay IS NULL THEN 'first_flight'
        avg(CASE WHEN previous_ArrDelay > 0 THEN CASE WHEN ArrDelay > 0 THEN 1.0 ELSE 0.0 END END)::DOUBLE
          AS late_after_late_share
 FROM turn GROUP BY 1""")
+
+DELAY_CHAIN_ORIGINS_SQL = with_ctes(_S + [
+    ("runs", """SELECT *, position - row_number() OVER (PARTITION BY TailNum ORDER BY position) AS run FROM seq WHERE ArrDelay > 0"""),
+    ("chains", """SELECT arg_min(flight_id, position) AS flight_id, count(*) AS flights, sum(ArrDelay) AS minutes,
+       arg_min(ArrDelay, position) AS first_minutes FROM runs GROUP BY TailNum, run""")], """
+SELECT Origin, count(*) AS chains, CAST(sum(flights) AS BIGINT) AS late_flights, max(flights) AS longest,
+       CAST(sum(first_minutes) AS BIGINT) AS first_minutes, CAST(sum(minutes - first_minutes) AS BIGINT) AS later_minutes
+FROM chains JOIN current USING (flight_id) GROUP BY Origin""")
