@@ -6,10 +6,12 @@ import hashlib
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from tarmac.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup
+from tarmac.llm.words import hash_words, words_of
 from tarmac.session import Stages
 
 # All texts below are made up for the tests.
@@ -141,9 +143,9 @@ def test_benchmark_passages_with_changed_words_are_found(spark, docs):
     benchmark = spark.createDataFrame([(1, " ".join(item).upper()), (2, " ".join(other)), (3, None), (4, "one two")],
                                       "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(table(spark, rows), benchmark).collect()}
-    assert found == {(1000, 1), (1001, 1), (1003, 2), (None, 1)}
+    assert found == {(1000, 1), (1001, 1), (1003, 2), (None, 1), (903, 4), (904, 4)}
     left = decontamination.drop_contaminated(table(spark, rows), benchmark)
-    assert left.count() == len(rows) - 4
+    assert left.count() == len(rows) - 6
     assert left.where("doc_id IS NULL").count() == 2
 
 
@@ -166,6 +168,43 @@ def test_benchmark_items_of_few_words_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id, r.n_equal) for r in found} == {(0, 0, 5), (1, 1, 6), (2, 2, 7)}
 
 
+def test_a_longer_item_never_needs_fewer_words():
+    needed = [decontamination.least_equal(n) for n in range(1, 2_000)]
+    assert needed == sorted(needed)
+    assert needed[:7] == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_items_of_one_to_four_words_are_found_whole(spark):
+    words = "salt of the earth".split()
+    benchmark = spark.createDataFrame([(n, " ".join(words[:n])) for n in range(1, 5)], "item_id long, text string")
+    rows = table(spark, [(n, "here " + " ".join(words[:n]) + " and more", "s") for n in range(5)])
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(rows, benchmark).collect()}
+    assert found == {(d, i) for d in range(5) for i in range(1, d + 1)}
+    assert decontamination.drop_contaminated(rows, benchmark, shortest_item=4).count() == 4
+
+
+def test_passages_equal_a_comparison_of_every_alignment():
+    rng = random.Random(8)
+    vocabulary = [f"w{k}" for k in range(60)]
+    items = [(i, rng.choices(vocabulary, k=rng.choice((3, 6, 9, 14, 15, 16, 30, 90)))) for i in range(60)]
+    block = decontamination.BenchmarkBlock([(i, " ".join(words)) for i, words in items])
+    n_found = 0
+    for _, item in items:
+        part = item[:rng.randint(len(item) // 2, len(item))] if rng.random() < 0.5 else item
+        text = rng.choices(vocabulary, k=20) + [w if rng.random() < 0.93 else "new" for w in part] + rng.choices(vocabulary, k=20)
+        expected = {}
+        for item_id, words in items:
+            for offset in range(-len(words) + 1, len(text)):
+                a, b = max(0, -offset), min(len(words), len(text) - offset)
+                equal = decontamination.best_overlap(np.array([words[k] == text[k + offset] for k in range(a, b)]))[2]
+                if equal >= decontamination.least_equal(len(words)):
+                    expected[item_id] = max(equal, expected.get(item_id, 0))
+        hashed = hash_words(words_of(" ".join(text)))
+        assert {i: place[3] for i, place in block.overlaps(hashed).items()} == expected
+        n_found += len(expected)
+    assert n_found > 30
+
+
 def brute_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
     """Share all words by weight; cap, and share again what the caps leave, until nothing is above."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
