@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # Elements whose text is never shown as part of the page.
-UNSEEN = frozenset("script style template head title noscript svg math iframe object audio video canvas".split())
+UNSEEN = frozenset("script style template head title noscript svg iframe object audio video canvas annotation annotation-xml".split())
 # Elements that leave an open head open; any other one begins the body.
 HEAD_PARTS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
-# Elements that run along with the text around them.
+# Elements that run along with the text around them, formulas included.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rb rp rt s samp
-    small span strike strong sub sup time tt u var""".split())
+    small span strike strong sub sup time tt u var
+    math merror mfrac mi mmultiscripts mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr
+    munder munderover semantics""".split())
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Opening one of these ends an open element of the listed kinds, as browsers do.
@@ -51,8 +54,10 @@ class PageTree(HTMLParser):
         self.nodes = [Node("#page", -1)]
         self._open = [0]
         self._block: Node | None = None
+        # The element that hides the present text, and what was opened inside it.
         self._unseen: list[str] = []
-        self._links = 0
+        # How many elements of each kind are open outside of it.
+        self._opened: Counter[str] = Counter()
         self.feed(html or "")
         self.close()
 
@@ -61,16 +66,22 @@ class PageTree(HTMLParser):
         while self._unseen and self._unseen[-1] == "head":
             self._unseen.pop()
 
+    def _close_from(self, depth: int) -> None:
+        """End the open block elements from ``depth`` inwards."""
+        self._opened.subtract(self.nodes[at].tag for at in self._open[depth:])
+        del self._open[depth:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_PARTS:
             self._end_head()
-        if tag in UNSEEN:
-            self._unseen.append(tag)
-        elif tag == "br":
+        if tag == "br":
             self.handle_data(" ")
-        elif tag == "a":
-            self._links += not self._unseen
-        elif tag not in INLINE and not self._unseen:
+        elif self._unseen or tag in UNSEEN:
+            if tag not in VOID:
+                self._unseen.append(tag)
+        elif tag in INLINE:
+            self._opened[tag] += 1
+        else:
             self._block = None
             if tag in VOID:
                 return
@@ -80,36 +91,44 @@ class PageTree(HTMLParser):
             traits = tuple(sorted({part.lower() for part in _NAME_PART.findall(names)}))
             self.nodes.append(Node(tag, self._open[-1], traits, values.get("data-main")))
             self._open.append(len(self.nodes) - 1)
+            self._opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in UNSEEN:
-            self.handle_starttag(tag, attrs)
-        elif tag not in HEAD_PARTS:
+        if tag not in HEAD_PARTS:
             self._end_head()
+        if tag not in UNSEEN and not self._unseen:
+            self.handle_starttag(tag, attrs)
 
     def _end_implied(self, tag: str) -> None:
         if self.nodes[self._open[-1]].tag == "p":
-            self._open.pop()
+            self._close_from(len(self._open) - 1)
         ended = ENDS.get(tag, ())
+        if not any(self._opened[kind] for kind in ended):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             open_tag = self.nodes[self._open[depth]].tag
             if open_tag in ended:
-                del self._open[depth:]
+                self._close_from(depth)
             elif open_tag in HOLDERS:
                 break
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            if tag in self._unseen:
-                del self._unseen[self._unseen.index(tag):]
-        elif tag == "a":
-            self._links = max(0, self._links - 1)
-        elif tag not in INLINE:
-            self._block = None
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self.nodes[self._open[depth]].tag == tag:
-                    del self._open[depth:]
-                    break
+        if tag in self._unseen:
+            while self._unseen.pop() != tag:
+                pass
+            return
+        if not self._opened[tag]:
+            return
+        # The end of an element around it also ends an unseen element that was left open.
+        self._unseen.clear()
+        if tag in INLINE:
+            self._opened[tag] -= 1
+            return
+        self._block = None
+        depth = len(self._open) - 1
+        while self.nodes[self._open[depth]].tag != tag:
+            depth -= 1
+        self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
         if not data.isspace():
@@ -122,5 +141,5 @@ class PageTree(HTMLParser):
             self._block = Node("#text", self._open[-1])
             self.nodes.append(self._block)
         self._block.pieces.append(data)
-        if self._links:
+        if self._opened["a"]:
             self._block.linked += len(data)
