@@ -84,8 +84,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
     """The documents that ``mix_sources`` takes, with all their columns, ``taken`` and ``repeats``.
 
-    Each is one row, however often it is taken.
+    Each is one row, however often it is taken.  Columns of ``docs`` that are
+    called ``taken`` or ``repeats`` give way to those of the mix.
     """
+    docs = docs.drop("taken", "repeats")
     edge = _thresholds(docs, weights, max_repeats)[1].select("_s", "_whole", "_budget", "_low")
     rows = docs.withColumns({"_size": count_words(F.col("text")), "_hash": _place()})
     return (rows.join(edge, rows["source"].eqNullSafe(edge["_s"]))

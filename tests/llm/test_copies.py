@@ -249,6 +249,8 @@ def test_taken_documents_keep_their_columns(spark):
     texts = {r.doc_id: r.text for r in data.collect()}
     rows = taken.collect()
     assert {r.doc_id: (r.taken, r.repeats) for r in rows} == mix and all(r.text == texts[r.doc_id] for r in rows)
+    clashing = mixing.take_mix(data.withColumnsRenamed({"node": "Repeats", "shard": "taken"}))
+    assert {r.doc_id: (r.taken, r.repeats) for r in clashing.collect()} == mix
 
 
 def test_empty_tables_give_empty_results(spark):
