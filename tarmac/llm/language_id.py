@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from tarmac.llm.samples import labelled_sample
 from tarmac.llm.words import text_slices
@@ -30,7 +31,6 @@ _AT_ONCE = 1024  # windows read together, fewer when there are more than _FEW la
 _FEW = 256
 _PAD = 0  # fills a text's last window; counts for nothing
 
-_PREDICTION_SCHEMA = "doc_id long, lang_pred string, score double"
 UNDETERMINED = "und"
 
 
@@ -186,43 +186,53 @@ def train_network(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Byte
     return ByteNetwork(languages).train(letters, labels)
 
 
-def identify_languages(docs: DataFrame, learn: Column, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
-    """Predict the language of every text, learning from ``lang`` of the rows where ``learn`` holds.
-
-    Reads ``doc_id``, ``text`` and, to learn only, ``lang``.  Returns
-    ``doc_id``, ``lang_pred`` and ``score`` (0 to 1), one row per row of
-    ``docs``.  Texts that are missing or have no letter, and all texts when no
-    row is labelled, get ``und`` with score 0.  Missing and repeated
-    identifiers make no difference.  An empty table gives an empty result.
-    """
-    network = docs.sparkSession.sparkContext.broadcast(train_network(docs.where(F.coalesce(learn, F.lit(True))), sample_texts))
+def _with_predictions(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
+    """``docs`` with ``_lang_pred``, ``_lang_score`` and ``_has_letter``; every text is read once and stays in its task."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
                 texts = rows.column("text").to_pylist()
+                letters = [has_letter(t) for t in texts]
                 names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-                at = [i for i, t in enumerate(texts) if network.value and has_letter(t)]
+                at = [i for i, found in enumerate(letters) if shared.value and found]
                 if at:
-                    best, score = network.value.predict([texts[i].encode("utf-8", "surrogatepass") for i in at])
+                    best, score = shared.value.predict([texts[i].encode("utf-8", "surrogatepass") for i in at])
                     scores[at] = score
                     for i, b in zip(at, best):
-                        names[i] = network.value.languages[b]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(names, pa.string()), pa.array(scores)],
-                                                 ["doc_id", "lang_pred", "score"])
+                        names[i] = shared.value.languages[b]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(names, pa.string()), pa.array(scores), pa.array(letters, pa.bool_())],
+                                                 [*rows.schema.names, "_lang_pred", "_lang_score", "_has_letter"])
+
+    schema = StructType([*docs.schema.fields, StructField("_lang_pred", StringType()), StructField("_lang_score", DoubleType()),
+                         StructField("_has_letter", BooleanType())])
+    return docs.mapInArrow(predict, schema)
 
-    return docs.select("doc_id", "text").mapInArrow(predict, _PREDICTION_SCHEMA)
+
+def identify_languages(docs: DataFrame, learn: Column, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """Predict the language of every text, learning from ``lang`` of the rows where ``learn`` holds.
+
+    Reads ``doc_id``, ``text`` and, to learn only, ``lang``.  Returns
+    ``doc_id``, ``lang_pred`` and ``score`` (0 to 1), one row per row of
+    ``docs``.  Texts that are missing or have no letter, and all texts when no
+    row is labelled, get ``und`` with score 0.  Missing and repeated
+    identifiers make no difference.  An empty table gives an empty result.
+    """
+    network = train_network(docs.where(F.coalesce(learn, F.lit(True))), sample_texts)
+    found = _with_predictions(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), network)
+    return found.select("doc_id", F.col("_lang_pred").alias("lang_pred"), F.col("_lang_score").alias("score"))
 
 
-def drop_undetermined(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
-    """``docs`` without the texts that are in no language: missing ones and those without letters.
+def keep_languages(docs: DataFrame, languages: list[str] | None = None, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """``docs`` without the texts that are in no language, each with a language.
 
-    Learns from every labelled row; without any, all documents stay.  All
-    columns stay as they are.  Rows are told apart by identifier and text.
+    Missing texts and texts without letters go.  A missing ``lang`` becomes the
+    predicted one; it stays missing when no row is labelled.  With
+    ``languages``, only texts predicted to be in one of them stay.  Learns from
+    every labelled row.  All other columns stay as they are.
     """
-    if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
-        return docs
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    found = identify_languages(keyed.select(F.col("_row_key").alias("doc_id"), "text", "lang"), F.lit(True), sample_texts)
-    gone = found.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_row_key")).distinct()
-    return keyed.join(gone, "_row_key", "left_anti").drop("_row_key")
+    found = _with_predictions(docs, train_network(docs, sample_texts)).where("_has_letter")
+    if languages is not None:
+        found = found.where(F.col("_lang_pred").isin(languages))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("_lang_pred", F.lit(UNDETERMINED)))).select(docs.columns)
