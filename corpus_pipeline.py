@@ -16,8 +16,8 @@ from tarmac.sources.tables import read_table
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are in no language."""
-    return language_id.drop_undetermined(docs)
+    """Drop texts that are in no language and name the language of those that lack it."""
+    return language_id.keep_languages(docs)
 
 
 def exact_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
