@@ -19,16 +19,19 @@ QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY received_at DESC) = 1
 """
 
 
-def latest_records(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
+def latest_records(df: DataFrame, key: str | list[str] = KEY, version: str = VERSION) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``version``.
 
     Rows equal in key and version are identical copies, so any one of them
-    stands for all.  Spark plans the ``row_number() = 1`` filter as a
-    window group limit: a partial top-1 per key runs before the shuffle on
-    ``key``, so repeats are dropped map-side.  A key holds only a handful of
-    versions, so the shuffle is not skewed.
+    stands for all.  The rows are dealt by ``key`` before they are ranked:
+    otherwise every task would first sort all rows of its piece of the input
+    to drop repeats there, which takes memory in proportion to that piece and
+    removes little.  A key holds only a handful of versions, so the shuffle
+    is not skewed.
     """
     w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return (df.withColumn("_version_rank", F.row_number().over(w))
+    keys = [key] if isinstance(key, str) else key
+    return (df.repartition(*keys)
+              .withColumn("_version_rank", F.row_number().over(w))
               .where(F.col("_version_rank") == 1)
               .drop("_version_rank"))
