@@ -6,7 +6,7 @@ from tarmac.operators.records import latest_records
 from tarmac.plans import flights
 
 
-@pytest.mark.parametrize("job", [flights.latest_flight_records_job, flights.delete_na_label_job, flights.filter_na_sentinel_job])
+@pytest.mark.parametrize("job", [flights.latest_flight_records_job, flights.delete_na_label_job, flights.filter_na_sentinel_job, flights.filter_not_cancelled_job])
 def test_input_is_not_sorted_before_it_is_dealt_by_flight(spark, data_dir, job):
     plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     after, before = plan.split("Exchange")
