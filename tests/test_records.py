@@ -4,15 +4,27 @@ import pytest
 
 from tarmac.operators.records import latest_records
 from tarmac.plans import flights
+from tarmac.streaming.changelog import KeyedTable
 
 
-@pytest.mark.parametrize("job", [flights.latest_flight_records_job, flights.delete_na_label_job, flights.filter_na_sentinel_job, flights.filter_not_cancelled_job])
-def test_input_is_not_sorted_before_it_is_dealt_by_flight(spark, data_dir, job):
-    plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+def assert_dealt_before_sorting(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
     after, before = plan.split("Exchange")
     assert "Sort" in after and "Sort" not in before
 
 
+@pytest.mark.parametrize("job", [flights.latest_flight_records_job, flights.delete_na_label_job, flights.filter_na_sentinel_job, flights.filter_not_cancelled_job])
+def test_input_is_not_sorted_before_it_is_dealt_by_flight(spark, data_dir, job):
+    assert_dealt_before_sorting(job(spark, data_dir))
+
+
+def test_streamed_versions_are_not_sorted_before_they_are_dealt_by_flight(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 5), (2, 6)], "flight_id long, received_at long")
+    table = KeyedTable(str(tmp_path / "records"), rows.schema, "flight_id", "received_at")
+    table.write(rows, 0)
+    assert_dealt_before_sorting(table.current(spark))
+
+
 def test_newest_version_stays_for_keys_of_several_columns(spark):
     rows = [("N1", 1, 5, "old"), ("N1", 1, 7, "new"), ("N1", 2, 3, "only"), (None, 1, 1, "old"), (None, 1, 2, "new")]
     found = latest_records(spark.createDataFrame(rows, "tail string, day int, version int, text string"), ["tail", "day"], "version")
