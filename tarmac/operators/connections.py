@@ -10,6 +10,8 @@ many flights there are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +21,32 @@ from tarmac.operators.consistency import clock_minutes, gregorian_date
 SHORTEST_GAP = 30
 LONGEST_GAP = 180
 _DAY = 24 * 60
+_NUMBERS = ("Year", "Month", "DayofMonth", "CRSDepTime", "CRSArrTime", "CRSElapsedTime", "DepDelay", "ArrDelay")
 _SPAN = LONGEST_GAP - SHORTEST_GAP + 1
 
 
+def _computed_once(df: DataFrame, keep: Sequence[str], columns: Sequence[Column]) -> DataFrame:
+    """``keep`` and the computed ``columns``, as values that later steps read.
+
+    The planner repeats a plain computed column wherever a later filter or
+    column names it.  Columns that a generator returns are computed once a row.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def scheduled_times(current: DataFrame) -> DataFrame:
     """Carrier, airports, scheduled minutes since 1970 (local time) and delays of the records that have them all.
 
     The scheduled arrival lies on the day that brings it closest to the
     scheduled departure plus the planned duration; the earlier one on a tie.
     """
-    number = lambda c: parse_int(c).cast("long")
-    date = gregorian_date(number("Year"), number("Month"), number("DayofMonth"))
-    timed = current.select(
-        "UniqueCarrier", "Origin", "Dest", (F.unix_date(date) * F.lit(_DAY) + clock_minutes(number("CRSDepTime"))).alias("departs"),
-        clock_minutes(number("CRSArrTime")).alias("clock"), number("CRSElapsedTime").alias("duration"),
-        number("DepDelay").alias("dep_delay"), number("ArrDelay").alias("arr_delay")).dropna()
+    places = ["UniqueCarrier", "Origin", "Dest"]
+    numbers = _computed_once(current, places, [parse_int(c).cast("long").alias(c) for c in _NUMBERS])
+    date = gregorian_date(F.col("Year"), F.col("Month"), F.col("DayofMonth"))
+    timed = _computed_once(numbers, places, [
+        (F.unix_date(date) * F.lit(_DAY) + clock_minutes(F.col("CRSDepTime"))).alias("departs"),
+        clock_minutes(F.col("CRSArrTime")).alias("clock"), F.col("CRSElapsedTime").alias("duration"),
+        F.col("DepDelay").alias("dep_delay"), F.col("ArrDelay").alias("arr_delay")]).dropna()
     latest = F.col("departs") + F.col("duration") + _DAY // 2 - 1
     return timed.select("UniqueCarrier", "Origin", "Dest", "departs", "dep_delay", "arr_delay",
                         (latest - F.pmod(latest - F.col("clock"), F.lit(_DAY))).alias("arrives"))

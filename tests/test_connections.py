@@ -40,3 +40,8 @@ def test_a_flight_does_not_connect_to_itself(spark):
 def test_incomplete_records_are_left_out(spark):
     bad = ["C A B 2023 2 29 900 1000 60 0 0", "C A B 2023 2 1 960 1000 60 0 0", "C A B 2023 2 1 900 1000 NA 0 0"]
     assert scheduled_times(flights(spark, *bad)).count() == 0
+
+
+def test_every_field_is_parsed_once(spark):
+    plan = scheduled_times(flights(spark, "C A B 2023 5 1 900 1000 60 0 0"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") == 8
