@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from tarmac.operators import history as history_operators
 from tarmac.plans import delay_model, feed, flights, history
 from tarmac.streaming import changelog
 from tarmac.streaming import jobs as stream
@@ -118,3 +119,13 @@ def test_feed_header_may_arrive_last_and_have_any_number(spark, odd_dir):
     expected = rows_of(feed.ingest_feed_files_job(spark, folder))
     assert len(expected) > 0
     assert rows_of(stream.stream_ingest_feed_job(spark, folder, max_files=1)) == expected
+
+
+def test_records_outside_the_history_keep_their_version(spark):
+    columns = ["TailNum", "Year", "Month", "DayofMonth", "DayOfWeek", "DepTime", "ArrDelay"]
+    rows = [(1, 5, "N1", "2023", "1", "2", "1", "900", "7"), (2, 6, "N1", "2023", "1", "2", "1", "900", "NA"),
+            (None, 7, "N1", "2023", "1", "2", "1", "900", "7")]
+    records = spark.createDataFrame(rows, "flight_id long, received_at long, " + ", ".join(f"{c} string" for c in columns))
+    found = history_operators.history_or_null(records, extra=("received_at",))
+    assert [tuple(r) for r in found.collect()] == [(1, 5, "N1", 2023, 1, 2, 1, 900, 7), (2, 6, *[None] * 7), (None, 7, *[None] * 7)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()  # the records are read once
